@@ -15,6 +15,7 @@ from costline.plans import fx as X
 from costline.plans import indicators as K
 from costline.plans import ledger as L
 from costline.plans import mapping as M
+from costline.plans import views as V
 from costline.plans.alerts import alert_counts as _alert_counts
 from costline.plans.alerts import alert_worklist as _alert_worklist
 from costline.plans.alerts import centre_alerts as _centre_alerts
@@ -208,3 +209,101 @@ def loss_making_services(spark: SparkSession, path: str) -> DataFrame:
         F.sum("total_attributed_cost").alias("total_attributed_cost"),
         F.sum("service_net_position").alias("service_net_position"))
     return totals.where(F.col("service_net_position") < 0).orderBy("service_net_position", "service_code")
+
+
+# ---- extract path -------------------------------------------------------------------------------
+
+def view_model(spark: SparkSession, path: str, **kwargs) -> "V.ViewModel":
+    return V.ViewModel(Tables(spark, path), DEFAULT, **kwargs)
+
+
+def parse_view_rows(spark: SparkSession, path: str) -> DataFrame:
+    return V.parse_view_rows(Tables(spark, path).view_rows, "COUT_PAR_FCC").select(*V.PARSED_COLUMNS)
+
+
+def extract_view(spark: SparkSession, path: str) -> DataFrame:
+    return V.extract_view(Tables(spark, path).view_rows, "RECETTE_PF", 2020, 2022, {"categorie": "Terminaux"}, 1)
+
+
+def required_field_issues(spark: SparkSession, path: str) -> DataFrame:
+    return view_model(spark, path).issues
+
+
+def normalise_measure(spark: SparkSession, path: str) -> DataFrame:
+    return view_model(spark, path).normalised
+
+
+def fingerprint_facts(spark: SparkSession, path: str) -> DataFrame:
+    return view_model(spark, path).fingerprinted
+
+
+def stable_codes(spark: SparkSession, path: str) -> DataFrame:
+    return V.stable_codes(Tables(spark, path).view_rows)
+
+
+def conform_centres(spark: SparkSession, path: str) -> DataFrame:
+    return view_model(spark, path).centres
+
+
+def conform_services(spark: SparkSession, path: str) -> DataFrame:
+    return view_model(spark, path).services
+
+
+def translate_labels(spark: SparkSession, path: str) -> DataFrame:
+    return view_model(spark, path).labels
+
+
+def derive_periods(spark: SparkSession, path: str) -> DataFrame:
+    return V.derive_periods(spark, view_model(spark, path).parsed_all)
+
+
+def fx_annual_average(spark: SparkSession, path: str) -> DataFrame:
+    return X.fx_annual_average(X.fx_rate_load(Tables(spark, path).fx_quotes))
+
+
+def convert_annual(spark: SparkSession, path: str, policy: str = "ANNUAL_AVERAGE") -> DataFrame:
+    return view_model(spark, path, policy=policy).annual
+
+
+def fx_coverage_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return view_model(spark, path).coverage_gaps
+
+
+def available_currencies(spark: SparkSession, path: str, target: str = "GBP") -> DataFrame:
+    return X.available_currencies(X.fx_rate_load(Tables(spark, path).fx_quotes), target)
+
+
+def ecb_rate_load(spark: SparkSession, path: str) -> DataFrame:
+    return X.ecb_rate_load(Tables(spark, path).ecb_feeds)
+
+
+def ecb_rebase(spark: SparkSession, path: str) -> DataFrame:
+    return X.ecb_rebase(X.ecb_rate_load(Tables(spark, path).ecb_feeds))
+
+
+def build_view_facts(spark: SparkSession, path: str) -> DataFrame:
+    return V.view_facts(view_model(spark, path))
+
+
+def preallocated_centre_indicators(spark: SparkSession, path: str) -> DataFrame:
+    return view_model(spark, path).centre_indicators
+
+
+def preallocated_allocations(spark: SparkSession, path: str) -> DataFrame:
+    return view_model(spark, path).allocations
+
+
+def preallocated_service_indicators(spark: SparkSession, path: str) -> DataFrame:
+    return view_model(spark, path).service_indicators
+
+
+def preallocated_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return view_model(spark, path).alerts
+
+
+def load_audit(spark: SparkSession, path: str) -> DataFrame:
+    return V.load_audit(view_model(spark, path))
+
+
+def view_ingestion(spark: SparkSession, path: str) -> DataFrame:
+    return V.load_audit(view_model(spark, path, year_from=2018, year_to=2025))

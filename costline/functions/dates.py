@@ -38,7 +38,7 @@ def period_id(c) -> Column:
 
 def period_year(c) -> Column:
     """Calendar year of a period key (its first four characters)."""
-    return F.substring(col_of(c), 1, 4).cast("int")
+    return F.substring(col_of(c), 1, 4).try_cast("int")
 
 
 def is_configured_period(c, first: str, last: str) -> Column:

@@ -15,6 +15,7 @@ from costline.plans import fx as X
 from costline.plans import indicators as K
 from costline.plans import ledger as L
 from costline.plans import mapping as M
+from costline.plans import reports as R
 from costline.plans import views as V
 from costline.plans.alerts import alert_counts as _alert_counts
 from costline.plans.alerts import alert_worklist as _alert_worklist
@@ -307,3 +308,177 @@ def load_audit(spark: SparkSession, path: str) -> DataFrame:
 
 def view_ingestion(spark: SparkSession, path: str) -> DataFrame:
     return V.load_audit(view_model(spark, path, year_from=2018, year_to=2025))
+
+
+# ---- reports -----------------------------------------------------------------------------------
+
+def _report_view(spark: SparkSession, path: str) -> DataFrame:
+    return model(spark, path).reporting_view
+
+
+def reporting_views(spark: SparkSession, path: str) -> DataFrame:
+    return _report_view(spark, path).select(*R.REPORTING_VIEW_COLUMNS)
+
+
+def localize_labels(spark: SparkSession, path: str, language: str = "en") -> DataFrame:
+    return R.localize_labels(Tables(spark, path).cost_objects, language)
+
+
+def filter_options(spark: SparkSession, path: str, category: str = "Terminaux") -> DataFrame:
+    return R.filter_options(_report_view(spark, path), category)
+
+
+def service_summary(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    return R.service_summary(_report_view(spark, path), year).select(
+        "service_code", "service_name", "service_category", "primary_driver", "direct_allocated_cost",
+        "indirect_allocated_cost", "total_attributed_cost", "actual_revenue", "budgeted_revenue", "activity_volume",
+        "service_net_position", "analytical_margin_pct", "cost_recovery_ratio", "revenue_variance_pct",
+        "cost_efficiency_index")
+
+
+def centre_summary(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    m = model(spark, path)
+    return R.centre_summary(m.centre_indicators, m.t.cost_objects, year).select(
+        "centre_code", "centre_name", "tier", "centre_type", "total_direct_cost", "allocated_ssc_cost",
+        "total_occ_cost", "budget_direct", "cost_variance_abs", "cost_variance_pct", "overhead_share_pct",
+        "budget_consumption_ytd")
+
+
+def executive_totals(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    return R.executive_totals(_report_view(spark, path), year)
+
+
+def profit_waterfall(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    return R.profit_waterfall(R.executive_totals(_report_view(spark, path), year))
+
+
+def trailing_periods(spark: SparkSession, path: str) -> DataFrame:
+    return R.trailing_periods(_report_view(spark, path))
+
+
+def top_services(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    return R.top_services(R.service_summary(_report_view(spark, path), year))
+
+
+def net_result_matrix(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    return R.net_result_matrix(R.service_summary(_report_view(spark, path), year))
+
+
+def centre_shares(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    return R.centre_shares(model(spark, path).centre_indicators, year)
+
+
+def charge_split(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    m = model(spark, path)
+    return R.charge_split(R.centre_summary(m.centre_indicators, m.t.cost_objects, year))
+
+
+def budget_vs_actual(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    m = model(spark, path)
+    return R.budget_vs_actual(R.centre_summary(m.centre_indicators, m.t.cost_objects, year))
+
+
+def allocation_mix(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    return R.allocation_mix(R.service_summary(_report_view(spark, path), year))
+
+
+def allocation_flows(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    m = model(spark, path)
+    return R.allocation_flows(m.phase2, m.t.cost_objects, year)
+
+
+def annual_trend(spark: SparkSession, path: str) -> DataFrame:
+    return R.annual_trend(_report_view(spark, path), "service_category", "service_net_position", 2024, R.ALL, 6)
+
+
+def trend_pivot(spark: SparkSession, path: str) -> DataFrame:
+    return R.trend_pivot(annual_trend(spark, path))
+
+
+def trend_summary(spark: SparkSession, path: str) -> DataFrame:
+    return R.trend_summary(_report_view(spark, path))
+
+
+def display_currency(spark: SparkSession, path: str, currency: str = "EUR", year: int = 2024) -> DataFrame:
+    m = model(spark, path)
+    rate_row = X.display_rate(spark, m.rates, currency, f"{year}-12-31").first()
+    summary = R.service_summary(m.reporting_view, year)
+    return R.display_summary(summary, rate_row["display_rate"], rate_row["display_currency"])
+
+
+def _revenue(spark: SparkSession, path: str):
+    vm = view_model(spark, path)
+    return vm, vm.revenue_facts
+
+
+def family_breakdown(spark: SparkSession, path: str, year=2024, family: str = "ALL") -> DataFrame:
+    return R.family_breakdown(view_model(spark, path).facts, year, family)
+
+
+def decomposition_flows(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    _, rev = _revenue(spark, path)
+    return R.decomposition_flows(rev.where(F.col("reporting_year") == year))
+
+
+def top_n_with_others(spark: SparkSession, path: str, year: int = 2024, n: int = 5) -> DataFrame:
+    _, rev = _revenue(spark, path)
+    return R.top_labels(rev, year, "service_name", n)
+
+
+def revenue_hierarchy(spark: SparkSession, path: str, year: int = 2024, n: int = 5) -> DataFrame:
+    _, rev = _revenue(spark, path)
+    return R.revenue_hierarchy(rev, year, n)
+
+
+def hierarchy_nodes(spark: SparkSession, path: str, selected: str = "Revenue / Terminaux") -> DataFrame:
+    _, rev = _revenue(spark, path)
+    return R.hierarchy_nodes(R.revenue_hierarchy(rev, 2024, 5), selected)
+
+
+def reconcile_totals(spark: SparkSession, path: str) -> DataFrame:
+    vm, rev = _revenue(spark, path)
+    return R.reconcile_totals(rev, vm.service_indicators)
+
+
+def revenue_by_category(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    _, rev = _revenue(spark, path)
+    return R.revenue_by_category(rev, year)
+
+
+def product_mix(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    _, rev = _revenue(spark, path)
+    return R.product_mix(rev, year)
+
+
+def revenue_totals(spark: SparkSession, path: str, year: int = 2024) -> DataFrame:
+    vm, rev = _revenue(spark, path)
+    return R.revenue_totals(rev, vm.service_indicators, year)
+
+
+def recent_activity(spark: SparkSession, path: str) -> DataFrame:
+    m = model(spark, path)
+    t = m.t
+    ing = L.ledger_ingestion(t.gl_lines, m.rules, m.rates)
+    stamp = L.update_stamp(t.gl_lines)
+    ledger_batch = ing.agg(F.count_if(F.col("outcome") != "REJECTED").alias("rows_loaded"),
+                           F.count_if(F.col("outcome") == "REJECTED").alias("rows_rejected")).select(
+        F.lit("ledger").alias("source"), F.lit(DEFAULT.ledger_source_system).alias("reference"),
+        F.lit(None).cast("timestamp").alias("at"), "rows_loaded", "rows_rejected")
+    budget_batch = m.budgets.agg(F.count_if(F.col("outcome") != "REJECTED").alias("rows_loaded"),
+                                 F.count_if(F.col("outcome") == "REJECTED").alias("rows_rejected")).select(
+        F.lit("budget").alias("source"), F.lit("budget_lines").alias("reference"),
+        F.lit(None).cast("timestamp").alias("at"), "rows_loaded", "rows_rejected")
+    activity_batch = m.activity.agg(F.count_if(F.col("outcome") != "REJECTED").alias("rows_loaded"),
+                                    F.count_if(F.col("outcome") == "REJECTED").alias("rows_rejected")).select(
+        F.lit("activity").alias("source"), F.lit("activity_lines").alias("reference"),
+        F.lit(None).cast("timestamp").alias("at"), "rows_loaded", "rows_rejected")
+    audit = V.load_audit(view_model(spark, path)).select(
+        F.lit("extract").alias("source"), F.col("measure_type").alias("reference"),
+        F.lit(None).cast("timestamp").alias("at"), "rows_loaded", "rows_rejected", "status")
+    status = F.when(F.col("rows_rejected") == 0, "SUCCESS").otherwise("PARTIAL_SUCCESS")
+    batches = ledger_batch.unionByName(budget_batch).unionByName(activity_batch).withColumn(
+        "status", status).unionByName(audit)
+    ledger_issues = L.ledger_rejects(m.posting).join(stamp, "source_row_id").select(
+        F.lit("ledger").alias("source"), F.col("source_row_id").alias("reference"), F.col("updated_at").alias("at"),
+        "issue_type", "severity")
+    return R.recent_activity(batches, ledger_issues)

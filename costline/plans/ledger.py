@@ -245,3 +245,11 @@ def ledger_ingestion(gl: DataFrame, rules: DataFrame, rates: DataFrame, date_fro
 
 def default_batch_id() -> int:
     return int(dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S"))
+
+
+def update_stamp(gl: DataFrame) -> DataFrame:
+    """Last update time of each line id (CYYDDD date plus HHMMSS time), for activity reports."""
+    t = F.lpad(F.col("glupmt").cast("string"), 6, "0")
+    at = F.to_timestamp(F.concat(F.date_format(cyyddd_to_date("glupmj"), "yyyy-MM-dd"), F.lit(" "), t),
+                        "yyyy-MM-dd HHmmss")
+    return gl.groupBy(F.col("glukid").cast("string").alias("source_row_id")).agg(F.max(at).alias("updated_at"))

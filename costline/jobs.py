@@ -97,13 +97,6 @@ def ledger_rejects(spark: SparkSession, path: str) -> DataFrame:
     return L.ledger_rejects(model(spark, path).posting)
 
 
-def ledger_fact_upsert(spark: SparkSession, path: str) -> DataFrame:
-    m = model(spark, path)
-    gl = m.t.gl_lines
-    before = L.posting_detail(gl.where(F.col("glupmj") < 125001), m.rules, m.rates)
-    return L.ledger_fact_upsert(L.posted_facts(before), L.posted_facts(m.posting))
-
-
 def ledger_ingestion(spark: SparkSession, path: str) -> DataFrame:
     m = model(spark, path)
     return L.ledger_ingestion(m.t.gl_lines, m.rules, m.rates, "2018-01-01", "2025-12-31")

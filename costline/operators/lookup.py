@@ -4,34 +4,33 @@ Rule, rate and label tables are small, but a data team may load larger ones.
 A side is broadcast only after counting at most ``max_rows + 1`` of its rows;
 beyond the bound the join is left to the planner (sort-merge or shuffled hash,
 with adaptive skew handling).  The count runs on the lookup side only, never on
-the fact side, and is remembered per frame.
+the fact side, and is remembered per plan; a lookup derived from a checked
+table by filtering, projecting or de-duplicating inherits its bound.
 """
 
 from __future__ import annotations
 
-from weakref import WeakKeyDictionary
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costline.settings import DEFAULT
 
-_checked: "WeakKeyDictionary[DataFrame, bool]" = WeakKeyDictionary()
+# Results per semantic plan: the same lookup read again in a later job is not counted again.
+_checked: dict = {}
 
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT.broadcast_max_rows) -> bool:
-    try:
-        return _checked[df]
-    except (KeyError, TypeError):
-        pass
-    small = df.limit(max_rows + 1).count() <= max_rows
-    try:
-        _checked[df] = small
-    except TypeError:
-        pass
-    return small
-
-
-def small_side(df: DataFrame, max_rows: int = DEFAULT.broadcast_max_rows) -> DataFrame:
-    """``broadcast(df)`` when its row count is within the bound, else ``df`` unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT.broadcast_max_rows, source: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when its row count is within the bound, else ``df`` unchanged.
+
+    ``source`` is a table that bounds ``df`` (``df`` is a filter, projection or
+    de-duplication of it); the bound is then checked once on ``source``.
+    """
+    checked = source if source is not None else df
+    return F.broadcast(df) if is_small(checked, max_rows) else df

@@ -93,7 +93,7 @@ def with_rule_candidates(frame: DataFrame, rules: DataFrame, spec: RuleSpec, dat
                          source_system: str) -> DataFrame:
     """Left-join every applicable rule of ``spec.kind``; adds ``{name}_precedence`` (NULL when none applies)."""
     tag = f"__{name}_"
-    r = small_side(_prefixed(rules, spec, source_system, tag))
+    r = small_side(_prefixed(rules, spec, source_system, tag), source=rules)
     d = F.col(date_col)
     cond = None
     for fc, rc in spec.exact:
@@ -116,7 +116,7 @@ def winning_line(name: str) -> Column:
 def attach_rule_targets(frame: DataFrame, rules: DataFrame, name: str, targets: dict) -> DataFrame:
     """Join the winning rule's columns by line number; ``targets`` maps rule column to output name."""
     r = rules.select(F.col("line_no").alias(f"__{name}_ln"), *[F.col(k).alias(v) for k, v in targets.items()])
-    out = frame.join(small_side(r), F.col(f"{name}_line_no") == F.col(f"__{name}_ln"), "left")
+    out = frame.join(small_side(r, source=rules), F.col(f"{name}_line_no") == F.col(f"__{name}_ln"), "left")
     return out.drop(f"__{name}_ln")
 
 

@@ -33,7 +33,7 @@ def _raise(rows: DataFrame, entity_type: str, entity_col: str, total_col: str, c
     cands = F.when(F.col(total_col).isNull(), dq).otherwise(F.array(*candidates))
     ex = rows.select(F.col(entity_col).alias("entity_code"), "period_id", F.explode(cands).alias("c"))
     rules = small_side(alert_rules.select(F.col("rule_name").alias("__rule"), "threshold_val", "severity",
-                                          "description"))
+                                          "description"), source=alert_rules)
     j = ex.join(rules, F.col("c.rule_name") == F.col("__rule"))
     v = F.col("c.value")
     t = F.col("threshold_val")
@@ -83,7 +83,8 @@ def severity_rank(c="severity"):
 def alert_worklist(alerts: DataFrame, alert_rules: DataFrame) -> DataFrame:
     """Alerts with their recommended action, in follow-up order."""
     actions = small_side(alert_rules.select(F.col("rule_name").alias("__rule"), "recommended_action",
-                                            "escalation_path", "priority_class", "response_timeframe"))
+                                            "escalation_path", "priority_class", "response_timeframe"),
+                         source=alert_rules)
     j = alerts.distinct().join(actions, F.col("rule_name") == F.col("__rule"), "left")
     return j.select(severity_rank().alias("severity_rank"), "severity", "period_id", "entity_type", "entity_code",
                     "rule_name", "indicator_value", "recommended_action", "escalation_path", "priority_class",

@@ -40,8 +40,8 @@ def cost_by_centre_category(posting: DataFrame, cost_objects: DataFrame) -> Data
     sums = (posting.where(F.col("outcome") == "ACTUAL")
             .groupBy("centre_code", "category_code", "period_id")
             .agg(money_sum("amount_base").alias("amount")))
-    sums = sums.join(small_side(centre_classes(cost_objects)), F.col("centre_code") == F.col("__centre"), "left")
-    sums = sums.join(small_side(category_classes(cost_objects)), F.col("category_code") == F.col("__category"), "left")
+    sums = sums.join(small_side(centre_classes(cost_objects), source=cost_objects), F.col("centre_code") == F.col("__centre"), "left")
+    sums = sums.join(small_side(category_classes(cost_objects), source=cost_objects), F.col("category_code") == F.col("__category"), "left")
     return sums.drop("__centre", "__category")
 
 
@@ -70,8 +70,8 @@ def top_category_share(costs: DataFrame) -> DataFrame:
 def centre_budgets(budgets: DataFrame, cost_objects: DataFrame) -> DataFrame:
     """Loaded direct-cost budgets of operational centres, per centre and month."""
     b = budgets.where(F.col("outcome") == "COST_BUDGET")
-    b = b.join(small_side(centre_classes(cost_objects)), F.col("centre_code") == F.col("__centre"))
-    b = b.join(small_side(category_classes(cost_objects)), F.col("category_code") == F.col("__category"))
+    b = b.join(small_side(centre_classes(cost_objects), source=cost_objects), F.col("centre_code") == F.col("__centre"))
+    b = b.join(small_side(category_classes(cost_objects), source=cost_objects), F.col("category_code") == F.col("__category"))
     return (b.where((F.col("tier") == "OCC") & (F.col("category_type") == "DIRECT_COST"))
             .groupBy("centre_code", "period_id").agg(money_sum("amount_base").alias("budget_direct")))
 
@@ -97,7 +97,7 @@ def validate_allocation_rules(allocation_rules: DataFrame, tolerance: float = 0.
 
 def allocate_shared_costs(ssc_costs: DataFrame, allocation_rules: DataFrame) -> DataFrame:
     """Phase 1 detail: one row per rule and month with the SSC's cost times the rule's fraction."""
-    rules = small_side(allocation_rules_of(allocation_rules, 1))
+    rules = small_side(allocation_rules_of(allocation_rules, 1), source=allocation_rules)
     j = ssc_costs.join(rules, F.col("ssc_code") == F.col("source_code"))
     return j.select(F.col("source_code").alias("source_ssc"), F.col("destination_code").alias("destination_occ"),
                     "period_id", "driver_code", "allocation_pct", F.col("ssc_cost").alias("source_ssc_cost"),
@@ -122,7 +122,7 @@ def allocate_to_services(direct: DataFrame, budgets: DataFrame, overhead: DataFr
     periods = periods.select("centre_code", "period_id",
                              F.coalesce("total_direct_cost", zero()).alias("direct"),
                              F.coalesce("allocated_ssc_cost", zero()).alias("overhead"))
-    rules = small_side(allocation_rules_of(allocation_rules, 2))
+    rules = small_side(allocation_rules_of(allocation_rules, 2), source=allocation_rules)
     j = periods.join(rules, F.col("centre_code") == F.col("source_code"))
     d = apply_fraction("direct", "allocation_pct")
     i = apply_fraction("overhead", "allocation_pct")
@@ -146,13 +146,13 @@ def allocation_leakage(costs: DataFrame, direct: DataFrame, budgets: DataFrame,
     attributed = services.groupBy("period_id").agg(money_sum("total_attributed_cost").alias("attributed"))
     p1_sources = allocation_rules_of(allocation_rules, 1).select(F.col("source_code").alias("__src")).distinct()
     p2_sources = allocation_rules_of(allocation_rules, 2).select(F.col("source_code").alias("__src")).distinct()
-    ssc = costs.where(F.col("tier") == "SSC").join(small_side(p1_sources), F.col("centre_code") == F.col("__src"),
+    ssc = costs.where(F.col("tier") == "SSC").join(small_side(p1_sources, source=allocation_rules), F.col("centre_code") == F.col("__src"),
                                                    "left_anti")
     unallocated_ssc = ssc.groupBy("period_id").agg(money_sum("amount").alias("unallocated_ssc"))
     kept = centre_periods(direct, budgets).select("centre_code", "period_id")
     dropped = overhead.join(kept, ["centre_code", "period_id"], "left_anti").groupBy("period_id").agg(
         money_sum("allocated_ssc_cost").alias("dropped_overhead"))
-    occ = direct.join(small_side(p2_sources), F.col("centre_code") == F.col("__src"), "left_anti")
+    occ = direct.join(small_side(p2_sources, source=allocation_rules), F.col("centre_code") == F.col("__src"), "left_anti")
     unallocated_occ = occ.groupBy("period_id").agg(money_sum("total_direct_cost").alias("unallocated_occ"))
     other = costs.where(~F.coalesce(F.col("tier").isin("SSC"), F.lit(False))
                         & ~F.coalesce((F.col("tier") == "OCC") & (F.col("category_type") == "DIRECT_COST"),

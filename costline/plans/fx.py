@@ -8,6 +8,8 @@ decimals and converted amounts to 4.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,11 +88,23 @@ def fx_asof(probes: DataFrame, rates: DataFrame, settings: Settings = DEFAULT) -
                         status.alias("status"))
 
 
+_daily_cache: "WeakKeyDictionary[DataFrame, dict]" = WeakKeyDictionary()
+
+
+def _daily(rates: DataFrame, settings: Settings) -> DataFrame:
+    """The daily rate table of a rate frame, built once per frame so its size is checked once."""
+    per = _daily_cache.setdefault(rates, {})
+    if settings not in per:
+        per[settings] = daily_base_rates(rates, settings)
+    return per[settings]
+
+
 def _rate_lookup(rates: DataFrame, settings: Settings, tag: str) -> DataFrame:
-    return small_side(daily_base_rates(rates, settings).select(
+    daily = _daily(rates, settings)
+    return small_side(daily.select(
         F.col("currency").alias(f"{tag}_currency"), F.col("day").alias(f"{tag}_day"),
         F.col("rate").alias(f"{tag}_rate"), F.col("rate_date").alias(f"{tag}_rate_date"),
-        F.col("provider").alias(f"{tag}_provider")))
+        F.col("provider").alias(f"{tag}_provider")), source=daily)
 
 
 def with_base_rate(frame: DataFrame, rates: DataFrame, currency_col: str, date_col: str, prefix: str,
@@ -169,7 +183,7 @@ def annual_rates(probes: DataFrame, rates: DataFrame, policy: str = "ANNUAL_AVER
         avg = small_side(fx_annual_average(rates).where(F.col("to_currency") == base).select(
             F.col("from_currency").alias("__cur"), F.col("year").alias("__year"),
             F.col("average_rate").alias("__rate"),
-            F.concat(F.lit("ANNUAL_AVERAGE["), F.col("providers"), F.lit("]")).alias("__provider")))
+            F.concat(F.lit("ANNUAL_AVERAGE["), F.col("providers"), F.lit("]")).alias("__provider")), source=rates)
         j = p.join(avg, (F.col("source_currency") == F.col("__cur")) & (F.col("reporting_year") == F.col("__year")),
                    "left")
     else:

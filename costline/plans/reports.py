@@ -39,7 +39,7 @@ def service_report_view(service_indicators: DataFrame, cost_objects: DataFrame)
     svc = small_side(cost_objects.where(F.col("object_kind") == "SERVICE").select(
         F.col("code").alias("__code"), F.col("name").alias("service_name"), F.col("name_en").alias("service_name_en"),
         F.col("class").alias("service_category"), F.col("class_detail").alias("service_category_en"),
-        F.col("driver").alias("primary_driver")))
+        F.col("driver").alias("primary_driver")), source=cost_objects)
     j = service_indicators.join(svc, F.col("service_code") == F.col("__code"))
     return j.drop("__code").withColumn("year", period_year("period_id"))
 
@@ -52,7 +52,7 @@ REPORTING_VIEW_COLUMNS = ["service_code", "period_id", "year", "service_name", "
 def centre_report_view(centre_indicators: DataFrame, cost_objects: DataFrame) -> DataFrame:
     ctr = small_side(cost_objects.where(F.col("object_kind") == "CENTRE").select(
         F.col("code").alias("__code"), F.col("name").alias("centre_name"), F.col("name_en").alias("centre_name_en"),
-        F.col("class").alias("tier"), F.col("class_detail").alias("centre_type")))
+        F.col("class").alias("tier"), F.col("class_detail").alias("centre_type")), source=cost_objects)
     return centre_indicators.join(ctr, F.col("centre_code") == F.col("__code")).drop("__code").withColumn(
         "year", period_year("period_id"))
 
@@ -60,22 +60,25 @@ def centre_report_view(centre_indicators: DataFrame, cost_objects: DataFrame) ->
 def phase1_report_view(phase1: DataFrame, cost_objects: DataFrame) -> DataFrame:
     """Phase 1 detail with source and destination centre names (the centre table joined twice)."""
     ctr = cost_objects.where(F.col("object_kind") == "CENTRE")
-    src = small_side(ctr.select(F.col("code").alias("__s"), F.col("name").alias("source_name")))
-    dst = small_side(ctr.select(F.col("code").alias("__d"), F.col("name").alias("destination_name")))
+    src = small_side(ctr.select(F.col("code").alias("__s"), F.col("name").alias("source_name")), source=cost_objects)
+    dst = small_side(ctr.select(F.col("code").alias("__d"), F.col("name").alias("destination_name")),
+                     source=cost_objects)
     return (phase1.join(src, F.col("source_ssc") == F.col("__s")).join(dst, F.col("destination_occ") == F.col("__d"))
             .drop("__s", "__d"))
 
 
 def phase2_report_view(phase2: DataFrame, cost_objects: DataFrame) -> DataFrame:
     svc = small_side(cost_objects.where(F.col("object_kind") == "SERVICE").select(
-        F.col("code").alias("__code"), F.col("name").alias("service_name"), F.col("class").alias("service_category")))
+        F.col("code").alias("__code"), F.col("name").alias("service_name"), F.col("class").alias("service_category")),
+        source=cost_objects)
     return phase2.join(svc, F.col("destination_psl") == F.col("__code")).drop("__code")
 
 
 def revenue_fact_view(posting: DataFrame, cost_objects: DataFrame) -> DataFrame:
     """Posted ledger revenue facts with their service names (left join: unknown services keep NULL names)."""
     svc = small_side(cost_objects.where(F.col("object_kind") == "SERVICE").select(
-        F.col("code").alias("__code"), F.col("name").alias("service_name"), F.col("class").alias("service_category")))
+        F.col("code").alias("__code"), F.col("name").alias("service_name"), F.col("class").alias("service_category")),
+        source=cost_objects)
     rev = posting.where(F.col("outcome") == "REVENUE")
     return rev.join(svc, F.col("service_code") == F.col("__code"), "left").drop("__code")
 

@@ -80,7 +80,7 @@ def activity_ingestion(activity_lines: DataFrame, cost_objects: DataFrame, setti
     )
     latest = _keyed_latest(clean, "volume_units").drop("loaded_at")
     services = small_side(cost_objects.where(F.col("object_kind") == "SERVICE")
-                           .select(F.col("code").alias("__svc")).distinct())
+                           .select(F.col("code").alias("__svc")).distinct(), source=cost_objects)
     j = latest.join(services, F.col("service_code") == F.col("__svc"), "left")
     reason = (F.when(F.col("__svc").isNull(), "UNKNOWN_SERVICE")
               .when(~is_configured_period("period_id", settings.first_period, settings.last_period),

@@ -231,7 +231,7 @@ def _label_lookup(view_labels: DataFrame, kind: str, two_keys: bool = False) ->
         strip("group_fr").alias("__gfr"), strip("group_en").alias("__gen"))
     best = latest_per_key(lk, ["__k1", "__k2"], [F.col("__target").desc_nulls_last(), F.col("__fr").desc_nulls_last(),
                                                  F.col("__en").desc_nulls_last()])
-    return small_side(best)
+    return small_side(best, source=view_labels)
 
 
 def _nb(c):

@@ -15,7 +15,9 @@ from costline.plans import fx as X
 from costline.plans import indicators as K
 from costline.plans import ledger as L
 from costline.plans import mapping as M
+from costline.plans import quality as Q
 from costline.plans import reports as R
+from costline.plans import runs
 from costline.plans import views as V
 from costline.plans.alerts import alert_counts as _alert_counts
 from costline.plans.alerts import alert_worklist as _alert_worklist
@@ -300,7 +302,22 @@ def load_audit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def view_ingestion(spark: SparkSession, path: str) -> DataFrame:
-    return V.load_audit(view_model(spark, path, year_from=2018, year_to=2025))
+    """Runs the whole extract load into a new run folder and returns its per-measure audit."""
+    audit, _ = runs.view_ingestion_run(spark, Tables(spark, path), 2018, 2025)
+    return audit
+
+
+def allocation_run(spark: SparkSession, path: str) -> DataFrame:
+    """Runs allocation into a new run folder and returns the row count of each written table."""
+    counts, _ = runs.allocation_run(spark, Tables(spark, path))
+    return counts
+
+
+def integrity_check(spark: SparkSession, path: str) -> DataFrame:
+    m = model(spark, path)
+    t = m.t
+    return Q.integrity_check(t.gl_lines, m.posting, t.mapping_rules, t.allocation_rules, m.rates, t.budget_lines,
+                             t.alert_rules, t.cost_objects)
 
 
 # ---- reports -----------------------------------------------------------------------------------

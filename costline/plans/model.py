@@ -1,9 +1,11 @@
 """The ledger-path model: every derived table of one set of inputs, built lazily.
 
 Each attribute is a DataFrame defined once from the inputs, so a report that
-needs several of them shares one plan per intermediate and Spark reuses the
-common exchanges.  Nothing here collects data; callers persist or write what
-they reuse across actions.
+needs several of them shares one plan per intermediate.  The month-level
+aggregates that feed many outputs (cost by centre and category, the two
+indicator tables) are checkpointed to the shared checkpoint folder: they are
+small, and cutting their lineage keeps report plans short and lets a lost
+executor recover from the checkpoint instead of recomputing the ledger.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from costline.plans.fx import fx_rate_load
 from costline.plans.ledger import posting_detail
 from costline.plans.mapping import mapping_rule_load
 from costline.plans.supplemental import activity_ingestion, budget_ingestion
+from costline.session import cut_lineage
 from costline.settings import DEFAULT, Settings
 from costline.sources.tables import Tables
 
@@ -54,7 +57,8 @@ class LedgerModel:
 
     @cached_property
     def costs(self) -> DataFrame:
-        return A.cost_by_centre_category(self.posting, self.t.cost_objects)
+        """Centre x category x month cost: small, reused by many outputs, so checkpointed once."""
+        return cut_lineage(A.cost_by_centre_category(self.posting, self.t.cost_objects))
 
     @cached_property
     def direct(self) -> DataFrame:
@@ -102,11 +106,12 @@ class LedgerModel:
 
     @cached_property
     def centre_indicators(self) -> DataFrame:
-        return K.centre_indicators(self.direct, self.centre_budgets, self.overhead, self.top_share)
+        return cut_lineage(K.centre_indicators(self.direct, self.centre_budgets, self.overhead, self.top_share))
 
     @cached_property
     def service_indicators(self) -> DataFrame:
-        return K.service_indicators(self.service_costs, self.revenue, self.service_budgets, self.volumes)
+        return cut_lineage(K.service_indicators(self.service_costs, self.revenue, self.service_budgets,
+                                                self.volumes))
 
     @cached_property
     def alerts(self) -> DataFrame:

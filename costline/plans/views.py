@@ -26,6 +26,7 @@ from costline.operators.lookup import small_side
 from costline.operators.merge import latest_per_key, replace_partitions
 from costline.plans.alerts import centre_alerts, service_alerts
 from costline.plans.fx import annual_rates, fx_rate_load
+from costline.session import cut_lineage
 from costline.settings import DEFAULT, Settings
 from costline.sources.tables import Tables
 
@@ -423,7 +424,11 @@ class ViewModel:
     def facts(self) -> DataFrame:
         """The fact table; empty when any year and currency lacks an annual rate."""
         detail = self.fact_detail
-        return detail.where(F.lit(False)) if self.has_coverage_gaps() else detail
+        if self.has_coverage_gaps():
+            return detail.where(F.lit(False))
+        # Facts are grouped to their grain and feed every extract report; checkpointing them once keeps
+        # report plans short and makes them recoverable without re-reading the extracts.
+        return cut_lineage(detail)
 
     @cached_property
     def centre_indicators(self) -> DataFrame:

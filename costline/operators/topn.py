@@ -36,7 +36,9 @@ def top_n_with_others(totals: DataFrame, parents: list, label: str, value: str,
     kept = ranked.where(F.col("rank") <= n).select(*parents, F.col("rank").cast("int").alias("rank"),
                                                    F.col(label).alias(label), F.col(value).alias(value),
                                                    F.lit(False).alias("is_other"))
-    rest = ranked.where(F.col("rank") > n).groupBy(*parents).agg(F.sum(value).alias(value))
-    rest = rest.select(*parents, F.lit(n + 1).cast("int").alias("rank"), F.lit(other_label).alias(label),
+    # Counting members keeps a global aggregate over no remaining members from producing a remainder row.
+    rest = ranked.where(F.col("rank") > n).groupBy(*parents).agg(F.sum(value).alias(value),
+                                                                 F.count(F.lit(1)).alias("__members"))
+    rest = rest.where(F.col("__members") > 0).select(*parents, F.lit(n + 1).cast("int").alias("rank"), F.lit(other_label).alias(label),
                        F.col(value).cast(totals.schema[value].dataType).alias(value), F.lit(True).alias("is_other"))
     return kept.unionByName(rest)

@@ -76,7 +76,7 @@ def _row(code, cost, rev, indirect=Decimal("0"), budget=None):
     cost = None if cost is None else Decimal(cost)
     rev = None if rev is None else Decimal(rev)
     net = None if cost is None or rev is None else rev - cost
-    margin = None if not rev else float(net) / float(rev) * 100
+    margin = None if not rev or net is None else float(net) / float(rev) * 100
     rec = None if not cost or rev is None else float(rev) / float(cost)
     var = None if not budget else (float(rev) - float(budget)) / float(budget) * 100
     return (code, "2024-01", None, indirect, cost, rev, budget, None, net, margin, rec, var, None, None, "GBP")

@@ -1,21 +1,39 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each ``.sql`` file beside a plan module is named after the job it states; the
-SQL reads views named after the input tables.  Tests compare the Spark jobs
-with these statements on small data.
+Each ``.sql`` file beside the plan modules is named after the job it states
+and reads views named after the input tables.  ``{{name}}`` includes another
+statement as a sub-query and ``{{strip:col}}`` expands to removal of leading
+and trailing white space (including no-break and other Unicode spaces).
+Tests compare the Spark jobs with these statements on small data.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 _PLANS = os.path.join(os.path.dirname(__file__), "plans")
+_STRIP = re.compile(r"\{\{strip:([^}]+)\}\}")
+_INCLUDE = re.compile(r"\{\{([a-z_]+)\}\}")
+WHITE_SPACE = r"^[\s\pZ]+|[\s\pZ]+$"
 
 
-def oracle_sql() -> dict[str, str]:
+def _raw() -> dict[str, str]:
     out = {}
     for name in sorted(os.listdir(_PLANS)):
         if name.endswith(".sql"):
             with open(os.path.join(_PLANS, name), encoding="utf-8") as fh:
-                out[name[:-4]] = fh.read()
+                out[name[:-4]] = fh.read().strip().rstrip(";")
     return out
+
+
+def _expand(text: str, raw: dict[str, str], depth: int = 0) -> str:
+    if depth > 10:
+        raise ValueError("include nesting too deep")
+    text = _STRIP.sub(lambda m: f"regexp_replace({m.group(1)}, '{WHITE_SPACE}', '', 'g')", text)
+    return _INCLUDE.sub(lambda m: _expand(raw[m.group(1)], raw, depth + 1), text)
+
+
+def oracle_sql() -> dict[str, str]:
+    raw = _raw()
+    return {name: _expand(text, raw) for name, text in raw.items()}

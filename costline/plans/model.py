@@ -35,11 +35,13 @@ class LedgerModel:
 
     @cached_property
     def rules(self) -> DataFrame:
-        return mapping_rule_load(self.t.mapping_rules)
+        """Clean rule table; rule-sized and broadcast in several shapes, so cached once."""
+        return mapping_rule_load(self.t.mapping_rules).cache()
 
     @cached_property
     def rates(self) -> DataFrame:
-        return fx_rate_load(self.t.fx_quotes, settings=self.settings)
+        """Clean rate table; rate-history-sized and read by every conversion, so cached once."""
+        return fx_rate_load(self.t.fx_quotes, settings=self.settings).cache()
 
     @cached_property
     def posting(self) -> DataFrame:

@@ -9,7 +9,8 @@ WITH clean AS (
 latest AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY source_system, source_row_id
-                                     ORDER BY loaded_at DESC, volume_units DESC NULLS LAST) AS rn
+                                     ORDER BY loaded_at DESC, volume_units DESC NULLS LAST, service_code NULLS FIRST,
+                                              period_id NULLS FIRST, unit_name NULLS FIRST) AS rn
         FROM clean WHERE source_row_id IS NOT NULL
     ) WHERE rn = 1
 )

@@ -17,18 +17,21 @@ clean AS (
     FROM budget_lines
 ),
 latest AS (
-    SELECT *, CASE WHEN period_ok THEN CAST(period_id || '-01' AS DATE) END AS d FROM (
+    SELECT *, CASE WHEN period_ok THEN CAST(period_id || '-01' AS DATE) END AS d,
+           row_number() OVER (ORDER BY source_system NULLS FIRST, source_row_id) AS rk FROM (
         SELECT *, coalesce(regexp_matches(period_id, '^\d{4}-(0[1-9]|1[0-2])$')
                            AND period_id BETWEEN '2018-01' AND '2025-12', false) AS period_ok,
                row_number() OVER (PARTITION BY source_system, source_row_id
-                                  ORDER BY loaded_at DESC, amount DESC NULLS LAST) AS rn
+                                  ORDER BY loaded_at DESC, amount DESC NULLS LAST, company_code NULLS FIRST,
+                                           business_unit NULLS FIRST, object_account NULLS FIRST,
+                                           subsidiary NULLS FIRST, period_id NULLS FIRST, currency NULLS FIRST) AS rn
         FROM clean WHERE source_row_id IS NOT NULL
     ) WHERE rn = 1
 ),
 account AS (
     SELECT * FROM (
-        SELECT l.source_system, l.source_row_id, r.target_code AS category_code, r.target_nature, r.sign_multiplier,
-               row_number() OVER (PARTITION BY l.source_system, l.source_row_id ORDER BY (r.company_code <> '*') DESC,
+        SELECT l.rk, r.target_code AS category_code, r.target_nature, r.sign_multiplier,
+               row_number() OVER (PARTITION BY l.rk ORDER BY (r.company_code <> '*') DESC,
                                   (r.subsidiary <> '*') DESC, r.valid_from DESC NULLS LAST, r.line_no DESC) AS rn
         FROM latest l JOIN rules r
           ON r.rule_kind = 'ACCOUNT' AND r.source_system = 'ERP_GL' AND r.object_account = l.object_account
@@ -38,8 +41,8 @@ account AS (
 ),
 centre AS (
     SELECT * FROM (
-        SELECT l.source_system, l.source_row_id, r.target_code AS centre_code,
-               row_number() OVER (PARTITION BY l.source_system, l.source_row_id ORDER BY (r.company_code <> '*') DESC,
+        SELECT l.rk, r.target_code AS centre_code,
+               row_number() OVER (PARTITION BY l.rk ORDER BY (r.company_code <> '*') DESC,
                                   r.valid_from DESC NULLS LAST, r.line_no DESC) AS rn
         FROM latest l JOIN rules r
           ON r.rule_kind = 'CENTRE' AND r.source_system = 'ERP_GL' AND r.business_unit = l.business_unit
@@ -49,8 +52,8 @@ centre AS (
 ),
 service AS (
     SELECT * FROM (
-        SELECT l.source_system, l.source_row_id, r.target_code AS service_code,
-               row_number() OVER (PARTITION BY l.source_system, l.source_row_id ORDER BY (r.company_code <> '*') DESC,
+        SELECT l.rk, r.target_code AS service_code,
+               row_number() OVER (PARTITION BY l.rk ORDER BY (r.company_code <> '*') DESC,
                                   (r.business_unit <> '*') DESC, (r.subsidiary <> '*') DESC,
                                   r.valid_from DESC NULLS LAST, r.line_no DESC) AS rn
         FROM latest l JOIN rules r
@@ -61,7 +64,7 @@ service AS (
     ) WHERE rn = 1
 ),
 fx AS (
-    SELECT l.source_system, l.source_row_id, p.rate, p.rate_date
+    SELECT l.rk, p.rate, p.rate_date
     FROM latest l ASOF LEFT JOIN points p ON l.currency = p.currency AND l.d >= p.rate_date
 ),
 joined AS (
@@ -71,8 +74,7 @@ joined AS (
            CASE WHEN l.currency = 'GBP' THEN 1::DECIMAL(18, 10)
                 WHEN f.rate_date IS NOT NULL AND datediff('day', f.rate_date, l.d) <= 400 THEN f.rate END AS fx_rate
     FROM latest l
-    LEFT JOIN account a USING (source_system, source_row_id) LEFT JOIN centre c USING (source_system, source_row_id)
-    LEFT JOIN service s USING (source_system, source_row_id) LEFT JOIN fx f USING (source_system, source_row_id)
+    LEFT JOIN account a USING (rk) LEFT JOIN centre c USING (rk) LEFT JOIN service s USING (rk) LEFT JOIN fx f USING (rk)
 ),
 reasoned AS (
     SELECT *, CASE WHEN NOT period_ok THEN 'PERIOD_NOT_CONFIGURED'

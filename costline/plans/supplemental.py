@@ -26,9 +26,13 @@ ACTIVITY_COLUMNS = ["source_system", "source_row_id", "outcome", "reason", "serv
 
 
 def _keyed_latest(rows: DataFrame, value_col: str) -> DataFrame:
+    """Latest load per (source_system, source_row_id), then the larger value; remaining ties by the other
+    columns ascending, so a reload that repeats the time and value still resolves the same way every run."""
     keyed = rows.where(F.col("source_row_id").isNotNull())
+    rest = [c for c in keyed.columns if c not in ("source_system", "source_row_id", "loaded_at", value_col)]
     return latest_per_key(keyed, ["source_system", "source_row_id"],
-                          [F.col("loaded_at").desc(), F.col(value_col).desc_nulls_last()])
+                          [F.col("loaded_at").desc(), F.col(value_col).desc_nulls_last()]
+                          + [F.col(c).asc_nulls_first() for c in rest])
 
 
 def budget_ingestion(budget_lines: DataFrame, rules: DataFrame, rates: DataFrame,

@@ -19,8 +19,10 @@ CENTRE_CLASSES = ("SSC", "OCC", "POOL")
 CATEGORY_CLASSES = ("DIRECT_COST", "INDIRECT_COST", "REVENUE")
 
 
-def _check(name: str, violations: DataFrame) -> DataFrame:
-    return violations.agg(F.count(F.lit(1)).alias("violations")).select(
+def _check(name: str, violations: DataFrame, weight: str | None = None) -> DataFrame:
+    """One check row: the number of offending rows (or the sum of ``weight`` over them)."""
+    counted = F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(weight), F.lit(0))
+    return violations.agg(counted.cast("bigint").alias("violations")).select(
         F.lit(name).alias("check_name"), "violations", (F.col("violations") == 0).alias("passes"))
 
 
@@ -34,14 +36,13 @@ def integrity_check(gl: DataFrame, posting: DataFrame, mapping_rules: DataFrame,
     def missing_from(df, col, dim):
         return df.join(small_side(dim, source=cost_objects), F.col(col) == F.col("__code"), "left_anti")
 
-    dup_ids = gl.groupBy("glukid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(
-        F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("x"))
+    dup_ids = gl.groupBy("glukid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     actual = posting.where(F.col("outcome") == "ACTUAL")
     bad_class = cost_objects.where(
         ((F.col("object_kind") == "CENTRE") & ~F.col("class").isin(*CENTRE_CLASSES))
         | ((F.col("object_kind") == "CATEGORY") & ~F.col("class").isin(*CATEGORY_CLASSES)))
     checks = [
-        _check("gl_duplicate_ids", dup_ids),
+        _check("gl_duplicate_ids", dup_ids, "n"),
         _check("posted_unknown_centre", missing_from(actual, "centre_code", centres)),
         _check("posted_unknown_category", missing_from(actual, "category_code", categories)),
         _check("rule_unknown_target", missing_from(mapping_rules.select(F.trim("target_code").alias("t")), "t", codes)),

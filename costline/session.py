@@ -53,6 +53,14 @@ def new_run_dir(spark: SparkSession, root: str | None = None, name: str = "run")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a frame reliably (to the shared checkpoint folder), cutting its lineage."""
+    """Materialise a frame reliably (to the shared checkpoint folder), cutting its lineage.
+
+    The frame is persisted while it is checkpointed, so writing the checkpoint files reads the
+    persisted blocks instead of computing the plan a second time.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist()
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``.sql`` file beside the plan modules is named after the job it states
+(names starting with ``_`` are shared sub-queries)
 and reads views named after the input tables.  ``{{name}}`` includes another
 statement as a sub-query, ``{{strip:col}}`` expands to removal of leading
 and trailing white space (including no-break and other Unicode spaces) and
@@ -15,7 +16,7 @@ import re
 
 _PLANS = os.path.join(os.path.dirname(__file__), "plans")
 _STRIP = re.compile(r"\{\{strip:([^}]+)\}\}")
-_INCLUDE = re.compile(r"\{\{([a-z_]+)\}\}")
+_INCLUDE = re.compile(r"\{\{(_?[a-z_]+)\}\}")
 _CODE = re.compile(r"\{\{code:([^}]+)\}\}")
 WHITE_SPACE = r"^[\s\pZ]+|[\s\pZ]+$"
 
@@ -47,4 +48,5 @@ def _code(label: str) -> str:
 
 def oracle_sql() -> dict[str, str]:
     raw = _raw()
-    return {name: _expand(text, raw) for name, text in raw.items()}
+    # Files whose name starts with "_" are shared sub-queries, not statements of a job.
+    return {name: _expand(text, raw) for name, text in raw.items() if not name.startswith("_")}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costline.llm.frames import slices, table
-from costline.llm.tokens import TextEncoder
+from costline.llm.tokens import shared_encoder
 
 # Attention work per token pair relative to the other work per token: about 1 / (6 * model width).
 PAIR_COST = 1 / 6144
@@ -42,7 +42,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: st
         T.StructField("offset", T.LongType()), T.StructField("sequence_length", T.LongType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         out = _Pieces(sequence_tokens, TaskContext.get().partitionId())
         for batch in slices(batches, text_col):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costline.llm.frames import slices, table
-from costline.llm.tokens import TextEncoder
+from costline.llm.tokens import shared_encoder
 from costline.session import new_run_dir
 
 # Bits between two entries of the rank directory.
@@ -110,7 +110,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str,
         T.StructField("codes", T.BinaryType())])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         part, block, first = TaskContext.get().partitionId(), 0, 0
         keys, sizes, held, total, id_arrow = [], [], [], 0, None

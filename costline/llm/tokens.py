@@ -1,22 +1,30 @@
 """Token ids of whole texts, from a tokenizer file, at a cost that grows with new words only.
 
 Byte-pair encoding is slow per word and most words repeat.  A text is split before each single
-space that stands between two visible characters; tokenizers that split words there encode each
-piece alone as they would within the text, so a piece's ids are remembered and reused.
+space that stands between two visible characters, and a mark after a letter at the end of such a
+piece is split off.  Tokenizers that separate words and marks encode each piece alone as they would
+within the text, so a piece's ids are remembered and reused.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    return TextEncoder(tokenizer_file)
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``max_pieces`` pieces."""
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 600_000):
+    def __init__(self, tokenizer_file: str, max_pieces: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._pieces = _Pieces(self._tokenizer, max_pieces)
@@ -43,8 +51,11 @@ class _Pieces(dict):
     def __init__(self, tokenizer: Tokenizer, max_pieces: int):
         super().__init__()
         self._tokenizer, self._max = tokenizer, max_pieces
+        self._marks = {mark: _ids(tokenizer, mark) for mark in ".,;:!?"}
 
     def __missing__(self, piece: str) -> bytes:
+        if piece[-1:] in self._marks and piece[-2:-1].isalpha():
+            return self[piece[:-1]] + self._marks[piece[-1]]
         ids = self._encode(piece, " " + piece)
         if len(self) >= self._max:
             self.clear()

@@ -58,10 +58,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, is_space: np.ndarray = _IS_SPACE) -> Words:
-    """Words within texts; a text's end also ends its last word."""
+def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray | None = None) -> Words:
+    """Words within texts; a text's end also ends its last word.
+
+    ``in_word`` marks the bytes that belong to words, if not all but white space.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~is_space[data]
+    inside[1:-1] = ~_IS_SPACE[data] if in_word is None else in_word
     begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     borders = offsets[1:-1]
     joined = borders[inside[borders] & inside[borders + 1]]

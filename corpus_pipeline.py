@@ -12,12 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costline.llm.decontaminate import find_benchmark_leaks
 from costline.llm.frames import stored, table
+from costline.llm.language_id import identify_languages, language_model
 from costline.llm.line_dedup import drop_common_lines
 from costline.llm.packing import pack_documents
 from costline.llm.simhash import near_duplicate_groups
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without letters and those whose language cannot be told."""
+    found = identify_languages(docs, language_model(docs), declared=F.col("lang"), host=F.col("source"))
+    rejected = found.where("not accepted").select(F.col("doc_id").alias("rejected_id"))
+    return docs.join(rejected, F.expr("doc_id <=> rejected_id"), "left_anti")
+
+
 def remove_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out lines that ten or more documents share; a document that was nothing else goes."""
     cleaned = drop_common_lines(docs)
@@ -32,14 +41,22 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     return docs.join(first, F.expr("doc_id <=> first_id"), "left_semi")
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold a question of the benchmark."""
+    leaks = find_benchmark_leaks(docs, table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaked_id"))
+    return docs.join(leaks, F.expr("doc_id <=> leaked_id"), "left_anti")
+
+
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids in sequences of 4096, ready for training."""
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
 
 
 STAGES = [
+    ("language ID", keep_known_languages),
     ("line dedup", remove_common_lines),
     ("near-duplicates", keep_one_of_each_group),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("packing", pack),
 ]
 

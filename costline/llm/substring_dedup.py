@@ -21,7 +21,7 @@ from costline.llm.frames import sha256_hex, slices, stored, table
 from costline.llm.words import find_words, mix, positions, shingles, text_bytes
 
 # Words in the short runs that represent a window.
-_RUN = 5
+_RUN = 6
 
 
 def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -40,7 +40,7 @@ def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 def _shared_representatives(docs: DataFrame, id_type: T.DataType, window: int) -> DataFrame:
     """Per document the window representatives that occur in another document too."""
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("version", T.LongType()),
+    schema = T.StructType([T.StructField("id", id_type), T.StructField("variant", T.IntegerType()),
                            T.StructField("run", T.LongType())])
 
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,12 +53,12 @@ def _shared_representatives(docs: DataFrame, id_type: T.DataType, window: int) -
             new[1:] = (smallest[1:] != smallest[:-1]) | (owner[1:] != owner[:-1])
             rows = pa.array(owner[new])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(rows), batch.column("version").take(rows), pa.array(smallest[new].view(np.int64))],
+                [batch.column("id").take(rows), batch.column("variant").take(rows), pa.array(smallest[new].view(np.int64))],
                 names=schema.names)
 
     runs = docs.mapInArrow(represent, schema)
     repeated = runs.groupBy("run").count().where("count > 1").select("run")
-    return runs.join(repeated, "run").groupBy("id", "version").agg(F.collect_list("run").alias("runs"))
+    return runs.join(repeated, "run").groupBy("id", "variant").agg(F.collect_list("run").alias("runs"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -72,45 +72,50 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     that share an id but not the text do not count as each other's source.  Other columns are not read.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    # Sixteen bits of the text's hash tell apart rows that share an id.
+    variant = F.xxhash64(text).bitwiseAND(F.lit(0xFFFF)).cast("int")
+    docs = docs.select(F.col(f"`{id_col}`").alias("id"), variant.alias("variant"), text.alias("text"))
     id_type = docs.schema["id"].dataType
     named = docs.where("id is not null")
 
     # A later copy of a whole text needs no windows of its own: its first copy is the source of all.
-    same_text = W.partitionBy("version", "check")
+    same_text = W.partitionBy("hash", "check")
     copies = stored(
-        named.select("id", "version", F.xxhash64(F.lit(1), "text").alias("check")).distinct()
-        .withColumn("copy_of", F.min("id").over(same_text)).where("copy_of < id").select("id", "version", "copy_of"),
-        "copies")
-    runs = _shared_representatives(named, id_type, window).join(copies, ["id", "version"], "left_anti")
-    edges = _repeated_edges(named.join(runs, ["id", "version"]), id_type, window)
-    edges = stored(edges, "edges")
-    sources = edges.groupBy("edge", "check").agg(F.min(F.struct("id", "position")).alias("source"), F.count("*").alias("n"))
-    found = edges.join(sources.where("n > 1"), ["edge", "check"]).where("id > source.id").select(
-        "id", "version", "position", F.col("source.id").alias("source_id"), F.col("source.position").alias("source_start"))
-    in_text = W.partitionBy("id", "version").orderBy("position")
+        named.select("id", "variant", F.xxhash64("text").alias("hash"), F.xxhash64(F.lit(1), "text").alias("check"))
+        .distinct().withColumn("copy_of", F.min("id").over(same_text)).where("copy_of < id")
+        .select("id", "variant", "copy_of"), "copies")
+    runs = stored(_shared_representatives(named, id_type, window).join(copies, ["id", "variant"], "left_anti"), "runs")
+
+    # The texts are shuffled once: the plan uses their exchange here and again for the result.
+    edges = _repeated_edges(named.join(runs, ["id", "variant"]), id_type, window)
+    same_words = W.partitionBy("edge", "check").orderBy("id", "position")
+    found = edges.withColumns({"source_id": F.first("id").over(same_words),
+                               "source_start": F.first("position").over(same_words)}).where("id > source_id")
+    in_text = W.partitionBy("id", "variant").orderBy("position")
     step = F.col("position") - F.lag("position").over(in_text)  # 0 for repeated rows
     follows = ((step <= 1) & (F.lag("source_id").over(in_text) == F.col("source_id"))
                & (F.col("source_start") - F.lag("source_start").over(in_text) == step))
     passages = (
         found.withColumn("path", F.when(follows, 0).otherwise(1))
         .withColumn("path", F.sum("path").over(in_text))
-        .groupBy("id", "version", "path")
+        .groupBy("id", "variant", "path")
         .agg(F.min("position").alias("start"), (F.max("position") - F.min("position") + window).alias("length"),
              F.first("source_id").alias("source_id"), F.min("source_start").alias("source_start"))
-        .groupBy("id", "version")
+        .groupBy("id", "variant")
         .agg(F.sort_array(F.collect_list(F.struct("start", "length", "source_id", "source_start"))).alias("passages"))
     )
-    notes = passages.join(copies, ["id", "version"], "full")
-    joined = docs.join(notes, ["id", "version"], "left").select("id", "text", "passages", "copy_of")
-    return _cut(joined, id_col, id_type, window)
+    notes = passages.join(copies, ["id", "variant"], "full")
+    joined = named.join(notes, ["id", "variant"], "left").select("id", "text", "passages", "copy_of")
+    nameless = docs.where("id is null").select("id", "text", *[
+        F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in ("passages", "copy_of")])
+    return _cut(joined.union(nameless), id_col, id_type, window)
 
 
 def _repeated_edges(docs: DataFrame, id_type: T.DataType, window: int) -> DataFrame:
-    """Two hashes and the place of every window whose representative other documents have too."""
-    schema = T.StructType([T.StructField("id", id_type), T.StructField("version", T.LongType()),
-                           T.StructField("position", T.LongType()), T.StructField("edge", T.LongType()),
-                           T.StructField("check", T.LongType())])
+    """A hash (of 64 and 16 bits) and the place of every window whose representative other documents have too."""
+    schema = T.StructType([T.StructField("id", id_type), T.StructField("variant", T.IntegerType()),
+                           T.StructField("position", T.IntegerType()), T.StructField("edge", T.LongType()),
+                           T.StructField("check", T.IntegerType())])
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -120,9 +125,9 @@ def _repeated_edges(docs: DataFrame, id_type: T.DataType, window: int) -> DataFr
             owner = np.searchsorted(bounds, chosen, side="right") - 1
             rows = pa.array(owner)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(rows), batch.column("version").take(rows), pa.array(chosen - bounds[owner]),
+                [batch.column("id").take(rows), batch.column("variant").take(rows), pa.array((chosen - bounds[owner]).astype(np.int32)),
                  pa.array(shingles(hashes, first, window)[0][chosen].view(np.int64)),
-                 pa.array(shingles(mix(hashes), first, window)[0][chosen].view(np.int64))], names=schema.names)
+                 pa.array((shingles(mix(hashes), first, window)[0][chosen] >> np.uint64(48)).astype(np.int32))], names=schema.names)
 
     return docs.mapInArrow(edges, schema)
 

@@ -56,13 +56,13 @@ def signatures(texts: pa.Array) -> np.ndarray:
 def fingerprint(text: Column | str) -> Column:
     """The fingerprint of a whole text in hexadecimal, four digits for each component; null is empty."""
 
-    @F.pandas_udf("string")
-    def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            batch = pa.record_batch([pa.array(texts, pa.string())], names=["text"])
+            batch = pa.record_batch([texts], names=["text"])
             found = [signatures(part.column(0)).astype(">u2").tobytes().hex() for part in slices([batch], "text", 1 << 20)]
             joined, size = "".join(found), 4 * HASHES
-            yield pd.Series([joined[i:i + size] for i in range(0, len(joined), size)], dtype=object)
+            yield pa.array([joined[i:i + size] for i in range(0, len(joined), size)], pa.string())
 
     return compute(text)
 

@@ -1,14 +1,15 @@
 """Token ids of whole texts, from a tokenizer file, at a cost that grows with new words only.
 
 Byte-pair encoding is slow per word and most words repeat.  A text is split before each single
-space that stands between two visible characters, and a mark after a letter at the end of such a
-piece is split off.  Tokenizers that separate words and marks encode each piece alone as they would
+space that stands between two visible characters, and marks after a letter at the end of such a
+piece are split off.  Tokenizers that separate words and marks encode each piece alone as they would
 within the text, so a piece's ids are remembered and reused.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,8 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._pieces = _Pieces(self._tokenizer, max_pieces)
+        normalizer = self._tokenizer.normalizer
+        self._lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         # A control token's text may span pieces, so texts with one are encoded as a whole.
         self._control = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
@@ -36,7 +39,8 @@ class TextEncoder:
             return b""
         if any(c in text for c in self._control):
             return _ids(self._tokenizer, text)
-        head, *rest = text.split(" ")
+        # Where case is ignored anyway, fewer pieces differ in lower case.
+        head, *rest = (text.lower() if self._lowers and text.isascii() else text).split(" ")
         try:
             return self._pieces.of_head(head) + b"".join(map(self._pieces.__getitem__, rest))
         except _NotSeparable:
@@ -51,14 +55,18 @@ class _Pieces(dict):
     def __init__(self, tokenizer: Tokenizer, max_pieces: int):
         super().__init__()
         self._tokenizer, self._max = tokenizer, max_pieces
-        self._marks = {mark: _ids(tokenizer, mark) for mark in ".,;:!?"}
+        self._marks: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in self._marks and piece[-2:-1].isalpha():
-            return self[piece[:-1]] + self._marks[piece[-1]]
+        word = piece.rstrip(string.punctuation)
+        if word != piece and word[-1:].isalpha():
+            marks = piece[len(word):]
+            tail = self._marks.get(marks) or self._marks.setdefault(marks, _ids(self._tokenizer, marks))
+            return self[word] + tail
         ids = self._encode(piece, " " + piece)
         if len(self) >= self._max:
             self.clear()
+            self._marks.clear()
         if len(piece) < 100:
             self[piece] = ids
         return ids

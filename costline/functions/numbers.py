@@ -55,6 +55,16 @@ def round_money(c) -> Column:
     return F.round(col_of(c), 4).cast(MONEY)
 
 
+def times_rate(amount, rate) -> Column:
+    """round(amount x rate, 4) without an earlier rounding of the product.
+
+    The whole part of the rate gives an exact product; only the product with the rest is rounded.
+    """
+    amount, rate = col_of(amount).cast("decimal(27,4)"), col_of(rate)
+    whole = F.floor(rate).cast("decimal(8,0)")
+    return (amount * whole + F.round(amount * (rate - whole).cast("decimal(10,10)"), 4)).cast(MONEY_SUM)
+
+
 def apply_fraction(amount, pct) -> Column:
     """round(amount x pct / 100, 4), with the percentage taken as an exact fraction."""
     frac = (col_of(pct).cast("decimal(12,6)") / F.lit(100)).cast(FRACTION)

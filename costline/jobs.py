@@ -298,7 +298,7 @@ def preallocated_alerts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, path: str) -> DataFrame:
-    return V.load_audit(view_model(spark, path))
+    return V.load_audit(view_model(spark, path), failed=False)
 
 
 def view_ingestion(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """Size-checked broadcast for lookup sides.
 
-Rule, rate and label tables are small, but a data team may load larger ones.
-A side is broadcast only after counting at most ``max_rows + 1`` of its rows;
-beyond the bound the join is left to the planner (sort-merge or shuffled hash,
-with adaptive skew handling).  The count runs on the lookup side only, never on
-the fact side, and is remembered per plan; a lookup derived from a checked
-table by filtering, projecting or de-duplicating inherits its bound.
+Rule, rate and label tables are small, but a data team may load larger ones.  A
+side is broadcast only if the planner's own estimate of its size, made anew from
+the files of every run, is within a bound.  Beyond it the join is left to the
+planner (sort-merge or shuffled hash, with adaptive skew handling).
 """
 
 from __future__ import annotations
@@ -15,22 +13,16 @@ from pyspark.sql import functions as F
 
 from costline.settings import DEFAULT
 
-# Results per semantic plan: the same lookup read again in a later job is not counted again.
-_checked: dict = {}
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's estimate; tables without statistics count as very large."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT.broadcast_max_rows) -> bool:
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
 
-
-def small_side(df: DataFrame, max_rows: int = DEFAULT.broadcast_max_rows, source: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` when its row count is within the bound, else ``df`` unchanged.
+def small_side(df: DataFrame, source: DataFrame | None = None, max_bytes: int = DEFAULT.broadcast_max_bytes) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is within the bound, else ``df`` unchanged.
 
     ``source`` is a table that bounds ``df`` (``df`` is a filter, projection or
-    de-duplication of it); the bound is then checked once on ``source``.
+    de-duplication of it); the bound is then checked on ``source``.
     """
-    checked = source if source is not None else df
-    return F.broadcast(df) if is_small(checked, max_rows) else df
+    return F.broadcast(df) if estimated_bytes(source if source is not None else df) <= max_bytes else df

@@ -9,9 +9,9 @@ most exact wildcard keys in precedence order, then the latest ``valid_from``
 
 Plan shape: the rule side is small and broadcast after a size check; every
 kind has an equality key, so the join is a broadcast hash join with a residual
-condition, never a nested loop.  The precedence is packed into one ``bigint``
-so the winner is a plain ``max`` in a hash aggregate grouped by the row's own
-columns.  When the input is already hash-partitioned by one of those columns
+condition, never a nested loop.  The rules of a kind are numbered in order of
+precedence, so the winner is a plain ``max`` in a hash aggregate grouped by the
+row's own columns.  When the input is already hash-partitioned by one of those columns
 (staged ledger lines are, by line id) the aggregate adds no shuffle.
 """
 
@@ -20,16 +20,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from costline.operators.lookup import small_side
 
 WILDCARD = "*"
 
-# Bit layout of the packed precedence: [exact flags][valid_from rank][line_no].
-_LINE_BITS = 25
-_FROM_BITS = 20
-_FROM_OFFSET = 400_000  # days added to unix_date so that any plausible date is positive
+# A precedence is the rule's rank times this number plus its line number, an int.
+_LINES = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -70,25 +69,17 @@ SERVICE = RuleSpec(
 
 def _prefixed(rules: DataFrame, spec: RuleSpec, source_system: str, tag: str) -> DataFrame:
     cols = {rc for _, rc in spec.exact} | {rc for _, rc in spec.wildcard}
+    # One task orders the rules of one kind, which are as few as the lines of a rule file.
+    order = W.orderBy(*[F.col(rc) != WILDCARD for _, rc in spec.wildcard], F.col("valid_from").asc_nulls_first(), "line_no")
+    precedence = F.row_number().over(order).cast("bigint") * F.lit(_LINES) + F.col("line_no")
     return rules.where((F.col("rule_kind") == spec.kind) & (F.col("source_system") == source_system)).select(
         *[F.col(c).alias(f"{tag}{c}") for c in sorted(cols)],
         F.col("valid_from").alias(f"{tag}valid_from"),
         F.col("valid_to").alias(f"{tag}valid_to"),
-        F.col("line_no").alias(f"{tag}line_no"),
+        precedence.alias(f"{tag}precedence"),
     )
 
 
-def _precedence(spec: RuleSpec, tag: str) -> Column:
-    n = len(spec.wildcard)
-    packed = F.lit(0).cast("bigint")
-    for i, (_, rc) in enumerate(spec.wildcard):
-        bit = _LINE_BITS + _FROM_BITS + (n - 1 - i)
-        packed = packed + F.when(F.col(f"{tag}{rc}") != WILDCARD, F.lit(1 << bit)).otherwise(F.lit(0)).cast("bigint")
-    from_rank = F.coalesce(F.unix_date(F.col(f"{tag}valid_from")) + F.lit(_FROM_OFFSET), F.lit(0)).cast("bigint")
-    packed = packed + from_rank * F.lit(1 << _LINE_BITS) + F.col(f"{tag}line_no").cast("bigint")
-    return F.when(F.col(f"{tag}line_no").isNotNull(), packed)
-
-
 def with_rule_candidates(frame: DataFrame, rules: DataFrame, spec: RuleSpec, date_col: str, name: str,
                          source_system: str) -> DataFrame:
     """Left-join every applicable rule of ``spec.kind``; adds ``{name}_precedence`` (NULL when none applies)."""
@@ -105,12 +96,12 @@ def with_rule_candidates(frame: DataFrame, rules: DataFrame, spec: RuleSpec, dat
     cond = cond & (F.col(f"{tag}valid_to").isNull() | (F.col(f"{tag}valid_to") >= d))
     joined = frame.join(r, cond, "left")
     rule_cols = [c for c in r.columns]
-    return joined.withColumn(f"{name}_precedence", _precedence(spec, tag)).drop(*rule_cols)
+    return joined.withColumn(f"{name}_precedence", F.col(f"{tag}precedence")).drop(*rule_cols)
 
 
 def winning_line(name: str) -> Column:
-    """Aggregate giving the winning rule's line number from the packed precedence."""
-    return (F.max(f"{name}_precedence") % F.lit(1 << _LINE_BITS)).cast("int").alias(f"{name}_line_no")
+    """Aggregate giving the winning rule's line number from the highest precedence."""
+    return (F.max(f"{name}_precedence") % F.lit(_LINES)).cast("int").alias(f"{name}_line_no")
 
 
 def attach_rule_targets(frame: DataFrame, rules: DataFrame, name: str, targets: dict) -> DataFrame:

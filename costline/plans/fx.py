@@ -214,27 +214,20 @@ def display_rate(spark, rates: DataFrame, display_currency: str, on_date, settin
                        F.when(ok, F.col("rate")).otherwise(F.lit(1).cast(RATE)).alias("display_rate"))
 
 
-# Reference-rate documents: each dated Cube element (any namespace prefix) holds
-# self-closing Cube children carrying currency and rate attributes in any order.
-_DATED_CUBE = r"""<(?:\w+:)?Cube\s[^>]*?\btime\s*=\s*["'](\d{4}-\d{2}-\d{2})["'][^>]*>(.*?)</(?:\w+:)?Cube>"""
-_CHILD_CUBE = r"""<(?:\w+:)?Cube\s[^>]*?/>"""
-_CURRENCY_ATTR = r"""\bcurrency\s*=\s*["']([^"']*)["']"""
-_RATE_ATTR = r"""\brate\s*=\s*["']([^"']*)["']"""
+# Reference-rate documents: an envelope with a Cube that holds dated Cubes, which hold the quotes.
+_ENVELOPE = ("Cube array<struct<Cube array<struct<_time string, "
+             "Cube array<struct<_currency string, _rate string>>>>>>")
 
 
 def ecb_quotes(feeds: DataFrame) -> DataFrame:
     """Every (feed, date, currency, units per EUR) quote of reference-rate XML documents, EUR included."""
-    flat = F.regexp_replace("xml", r"\s+", " ")
-    days = feeds.select("feed_id", "fetched_at",
-                        F.explode(F.regexp_extract_all(flat, F.lit(_DATED_CUBE), 0)).alias("day_xml"))
-    days = days.select("feed_id", "fetched_at",
-                       F.regexp_extract("day_xml", _DATED_CUBE, 1).cast("date").alias("rate_date"),
-                       F.regexp_extract("day_xml", _DATED_CUBE, 2).alias("body"))
-    quotes = days.select("feed_id", "fetched_at", "rate_date",
-                         F.explode(F.regexp_extract_all("body", F.lit(_CHILD_CUBE), 0)).alias("q"))
-    quotes = quotes.select("feed_id", "fetched_at", "rate_date",
-                           F.upper(F.trim(F.regexp_extract("q", _CURRENCY_ATTR, 1))).alias("currency"),
-                           F.trim(F.regexp_extract("q", _RATE_ATTR, 1)).try_cast(RATE).alias("units_per_eur"))
+    parsed = F.from_xml("xml", _ENVELOPE, {"ignoreNamespace": "true"})
+    days = feeds.select("feed_id", "fetched_at", F.explode(F.flatten(parsed["Cube"]["Cube"])).alias("day")).select(
+        "feed_id", "fetched_at", F.trim("day._time").try_cast("date").alias("rate_date"), "day.Cube").where(
+        "rate_date is not null")
+    quotes = days.select("feed_id", "fetched_at", "rate_date", F.explode("Cube").alias("q")).select(
+        "feed_id", "fetched_at", "rate_date", F.upper(F.trim("q._currency")).alias("currency"),
+        F.trim("q._rate").try_cast(RATE).alias("units_per_eur"))
     quotes = quotes.where((F.col("currency") != "") & F.col("units_per_eur").isNotNull())
     euro = days.select("feed_id", "fetched_at", "rate_date", F.lit("EUR").alias("currency"),
                        F.lit(1).cast(RATE).alias("units_per_eur"))

@@ -35,13 +35,13 @@ class LedgerModel:
 
     @cached_property
     def rules(self) -> DataFrame:
-        """Clean rule table; rule-sized and broadcast in several shapes, so cached once."""
-        return mapping_rule_load(self.t.mapping_rules).cache()
+        """Clean rule table, read anew by every job."""
+        return mapping_rule_load(self.t.mapping_rules)
 
     @cached_property
     def rates(self) -> DataFrame:
-        """Clean rate table; rate-history-sized and read by every conversion, so cached once."""
-        return fx_rate_load(self.t.fx_quotes, settings=self.settings).cache()
+        """Clean rate table, read anew by every job."""
+        return fx_rate_load(self.t.fx_quotes, settings=self.settings)
 
     @cached_property
     def posting(self) -> DataFrame:

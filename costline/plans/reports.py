@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costline.functions.dates import period_year
-from costline.functions.numbers import MONEY_SUM, ratio
+from costline.functions.numbers import MONEY_SUM, ratio, times_rate
 from costline.functions.text import strip
 from costline.operators.lookup import small_side
 from costline.operators.topn import NOT_SPECIFIED, OTHER_LABEL, clean_label, top_n_with_others
@@ -478,7 +478,7 @@ def annual_trend(view: DataFrame, dimension: str = "service_category", measure:
     w = Window.orderBy(F.col("total").desc(), F.col("member").asc())
     top = totals.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= n).select(
         F.col("member").alias("__m"))
-    j = rows.join(small_side(top, 10_000), F.col("member") == F.col("__m"), "left")
+    j = rows.join(small_side(top), F.col("member") == F.col("__m"), "left")
     is_other = F.col("__m").isNull()
     label = F.when(is_other, F.lit(OTHER_LABEL)).otherwise(F.col("member"))
     return j.groupBy("reporting_year", label.alias("member"), is_other.alias("is_other")).agg(
@@ -531,7 +531,7 @@ def display_summary(summary: DataFrame, rate, display_currency: str) -> DataFram
     r = F.lit(str(rate)).cast("decimal(18,10)")
     return summary.select("service_code", F.lit(display_currency).alias("display_currency"),
                           r.alias("display_rate"),
-                          *[F.round(F.col(c) * r, 4).cast(MONEY_SUM).alias(c)
+                          *[times_rate(c, r).alias(c)
                             for c in ("actual_revenue", "total_attributed_cost", "service_net_position")],
                           "analytical_margin_pct")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costline.functions.codes import stable_code
-from costline.functions.numbers import MONEY, MONEY_SUM, parse_decimal, parse_year, ratio, round_money
+from costline.functions.numbers import MONEY, MONEY_SUM, parse_decimal, parse_year, ratio, round_money, times_rate
 from costline.functions.text import currency_code, non_blank, strip, strip_or_empty
 from costline.operators.lookup import small_side
 from costline.operators.merge import latest_per_key, replace_partitions
@@ -414,7 +414,7 @@ class ViewModel:
             F.concat(F.col("reporting_year").cast("string"), F.lit("-ANNUAL")).alias("period_id"),
             centre.alias("centre_code"), "service_code", "family_en", "subfamily_en", "account_en",
             "amount_source", "source_currency", "fx_rate", "fx_provider",
-            round_money(F.col("amount_source").cast(MONEY) * F.col("fx_rate")).cast(MONEY_SUM).alias("amount_base"),
+            times_rate("amount_source", "fx_rate").alias("amount_base"),
             F.lit(self.settings.base_currency).alias("base_currency"),
             "source_cost_centre_code", "source_cost_centre_name", "family", "subfamily", "account",
             "service_category", "source_service_name", "centre_name", "centre_name_en", "service_name",

@@ -24,8 +24,8 @@ class Settings:
     manual_fx_provider: str = "MANUAL_CSV"
     strip_text: bool = True
     strict: bool = False
-    # Broadcast a lookup side only when it has at most this many rows.
-    broadcast_max_rows: int = 2_000_000
+    # Broadcast a lookup side only when its estimated size is within this bound.
+    broadcast_max_bytes: int = 64 << 20
     view_measures: tuple = field(
         default=("DIRECT_ALLOCATION", "INDIRECT_ALLOCATION", "COST_CENTRE_COST", "SERVICE_REVENUE")
     )

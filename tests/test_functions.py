@@ -54,3 +54,14 @@ def test_stable_code(spark):
     import hashlib
     assert got[2] == "TERMINAUX-PF-QUAI-C-" + hashlib.sha1(long.encode()).hexdigest()[:6].upper()
     assert fold_ascii_text("Énergie") == "Energie"
+
+
+def test_times_rate_rounds_once(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from costline.functions.numbers import times_rate
+
+    pairs = [("123456.7891", "1.1634567891"), ("-0.0001", "0.5"), ("100000000000000.1234", "762.0345678912"), ("0.0003", "0.1666666666")]
+    rows = spark.createDataFrame(pairs, "a string, r string").selectExpr("cast(a as decimal(28,4)) a", "cast(r as decimal(18,10)) r")
+    for row in rows.select("a", "r", times_rate("a", "r").alias("x")).collect():
+        assert row.x == (row.a * row.r).quantize(Decimal("0.0001"), ROUND_HALF_UP)

@@ -74,3 +74,14 @@ def test_ecb_parse_and_rebase(spark):
     assert reb[(D(2020, 1, 2), "USD")] == (Decimal("0.6400000000"), "OK")
     assert reb[(D(2020, 1, 2), "EUR")] == (Decimal("0.8000000000"), "OK")
     assert reb[(D(2020, 1, 3), None)] == (None, "BASE_MISSING")
+
+
+def test_ecb_documents_in_other_spellings(spark):
+    """Closing tags, prefixes, attribute order and a date without quotes; the document is made up for the test."""
+    xml = ('<a:Envelope xmlns:a="urn:a" xmlns:b="urn:b"><b:Cube><b:Cube time="2020-01-02">'
+           '<b:Cube rate="1.25" currency="usd"></b:Cube><b:Cube currency="GBP" rate="0.5"/></b:Cube>'
+           "<b:Cube time='2020-01-03'></b:Cube></b:Cube></a:Envelope>")
+    feeds = spark.createDataFrame([(1, dt.datetime(2020, 1, 4), "DAILY", xml), (2, dt.datetime(2020, 1, 5), "DAILY", "broken")],
+                                  "feed_id bigint, fetched_at timestamp, feed_kind string, xml string")
+    got = {(str(r.rate_date), r.currency): float(r.units_per_eur) for r in X.ecb_rate_load(feeds).collect()}
+    assert got == {("2020-01-02", "USD"): 1.25, ("2020-01-02", "GBP"): 0.5, ("2020-01-02", "EUR"): 1.0, ("2020-01-03", "EUR"): 1.0}

@@ -55,3 +55,19 @@ def test_expired_exact_rule_yields_to_live_wildcard(spark):
     out = R.resolve(pdf, rdf, R.CENTRE, "transaction_date", "c", {"target_code": "centre"}, "ERP_GL")
     got = {r.transaction_date: r.centre for r in out.collect()}
     assert got == {dt.date(2021, 6, 30): "EXACT", dt.date(2021, 7, 1): "WILD"}
+
+
+def test_extreme_dates_and_line_numbers_keep_their_rules(spark):
+    """Rules "since always" and "for ever" and from very long files still win where they should."""
+    schema = ("rule_kind string, source_system string, company_code string, business_unit string, "
+              "object_account string, subsidiary string, valid_from date, valid_to date, target_code string, line_no int")
+    always, ever = dt.date(1, 1, 1), dt.date(9999, 12, 31)
+    probe = spark.createDataFrame([("1", "U", "A", "S", dt.date(2024, 5, 1))],
+                                  "company_code string, business_unit string, object_account string, subsidiary string, day date")
+    for spec in (R.CENTRE, R.ACCOUNT, R.SERVICE):
+        rules = [(spec.kind, "ERP_GL", "*", "U", "A", "*", None, None, "T1", 2_000_000_000),
+                 (spec.kind, "ERP_GL", "*", "U", "A", "*", always, ever, "T2", 40_000_000),
+                 (spec.kind, "ERP_GL", "*", "U", "A", "*", always, ever, "T3", 3)]
+        for n, want in ((1, 2_000_000_000), (3, 40_000_000)):
+            out = R.resolve(probe, spark.createDataFrame(rules[:n], schema), spec, "day", "x", {"target_code": "found"}, "ERP_GL")
+            assert out.first().x_line_no == want

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -67,15 +66,12 @@ def fingerprint(text: Column | str) -> Column:
     return compute(text)
 
 
-def likeness(one: Column | str, other: Column | str) -> Column:
-    """The share of equal components of two fingerprints: an estimate of the texts' Jaccard similarity."""
+def likeness(one: str, other: str) -> Column:
+    """The share of equal components of two columns of fingerprints: an estimate of the texts' Jaccard similarity."""
 
-    @F.pandas_udf("double")
-    def compare(a: pd.Series, b: pd.Series) -> pd.Series:
-        rows = [np.frombuffer("".join(s).encode(), "S4").reshape(-1, HASHES) for s in (a, b)]
-        return pd.Series((rows[0] == rows[1]).mean(axis=1))
-
-    return compare(one, other)
+    part = lambda column, i: F.substring(column, 4 * i + 1, F.lit(4))
+    equal = F.filter(F.sequence(F.lit(0), F.lit(HASHES - 1)), lambda i: part(one, i) == part(other, i))
+    return F.size(equal) / HASHES
 
 
 def near_duplicate_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

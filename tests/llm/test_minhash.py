@@ -15,7 +15,8 @@ def test_likeness_estimates_jaccard(spark, odd_texts):
         words = [f"w{x}" for x in rng.integers(0, 10_000, 400)]
         pairs.append((" ".join(words), " ".join(words[:400 - cut] + ["new"] * bool(cut))))
     frame = spark.createDataFrame(pairs, "a string, b string")
-    rows = frame.select("a", "b", likeness(fingerprint("a"), fingerprint("b")).alias("near")).collect()
+    prints = frame.select("a", "b", fingerprint("a").alias("x"), fingerprint("b").alias("y"))
+    rows = prints.select("a", "b", likeness("x", "y").alias("near")).collect()
     for a, b, near in rows:
         a, b = shingle_set(a), shingle_set(b)
         assert abs(near - len(a & b) / len(a | b)) < 0.15 and (a != b or near == 1)

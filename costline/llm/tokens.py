@@ -3,7 +3,8 @@
 Byte-pair encoding is slow per word and most words repeat.  A text is split before each single
 space that stands between two visible characters, and marks after a letter at the end of such a
 piece are split off.  Tokenizers that separate words and marks encode each piece alone as they would
-within the text, so a piece's ids are remembered and reused.
+within the text, so a piece's ids are remembered and reused.  Where a tokenizer drops white space,
+a text is split at all spaces and line ends.
 """
 
 from __future__ import annotations
@@ -40,13 +41,26 @@ class TextEncoder:
         if any(c in text for c in self._control):
             return _ids(self._tokenizer, text)
         # Where case is ignored anyway, fewer pieces differ in lower case.
-        head, *rest = (text.lower() if self._lowers and text.isascii() else text).split(" ")
+        if self._lowers and _is_latin1(text):
+            text = text.lower()
+        if self._pieces.drops_space:
+            return b"".join(map(self._pieces.__getitem__, text.replace("\n", " ").split(" ")))
+        head, *rest = text.split(" ")
         try:
             return self._pieces.of_head(head) + b"".join(map(self._pieces.__getitem__, rest))
         except _NotSeparable:
             return _ids(self._tokenizer, text)
 
 
+def _is_latin1(text: str) -> bool:
+    """Whether all letters are of the range in which lower case depends on the letter alone."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class _NotSeparable(Exception):
     """The text has white space next to a space, where a tokenizer may look at both."""
 
@@ -56,6 +70,7 @@ class _Pieces(dict):
         super().__init__()
         self._tokenizer, self._max = tokenizer, max_pieces
         self._marks: dict[str, bytes] = {}
+        self.drops_space = _ids(tokenizer, " a \n\n b\n") == _ids(tokenizer, "a b")
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(string.punctuation)
@@ -75,7 +90,7 @@ class _Pieces(dict):
         return self._encode(piece, piece)
 
     def _encode(self, piece: str, text: str) -> bytes:
-        if not piece or piece[0].isspace() or piece[-1].isspace():
+        if not self.drops_space and (not piece or piece[0].isspace() or piece[-1].isspace()):
             raise _NotSeparable
         return _ids(self._tokenizer, text)
 

@@ -48,7 +48,7 @@ def is_configured_period(c, first: str, last: str) -> Column:
 
 
 def year_end(year) -> Column:
-    return F.make_date(col_of(year), F.lit(12), F.lit(31))
+    return F.when(col_of(year).between(1, 9999), F.make_date(col_of(year), F.lit(12), F.lit(31)))
 
 
 def to_date_value(value) -> dt.date:

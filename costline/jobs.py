@@ -18,6 +18,7 @@ from costline.plans import mapping as M
 from costline.plans import quality as Q
 from costline.plans import reports as R
 from costline.plans import runs
+from costline.plans import trends as T
 from costline.plans import views as V
 from costline.plans.alerts import alert_counts as _alert_counts
 from costline.plans.alerts import alert_worklist as _alert_worklist
@@ -492,3 +493,37 @@ def recent_activity(spark: SparkSession, path: str) -> DataFrame:
         F.lit("ledger").alias("source"), F.col("source_row_id").alias("reference"), F.col("updated_at").alias("at"),
         "issue_type", "severity")
     return R.recent_activity(batches, ledger_issues)
+
+
+# ---- report views and developments ---------------------------------------------------------------
+
+def centre_report_view(spark: SparkSession, path: str) -> DataFrame:
+    m = model(spark, path)
+    return R.centre_report_view(m.centre_indicators, m.t.cost_objects).select(*R.CENTRE_VIEW_COLUMNS)
+
+
+def allocation_report_view(spark: SparkSession, path: str) -> DataFrame:
+    m = model(spark, path)
+    return R.allocation_report_view(m.phase1, m.phase2, m.t.cost_objects)
+
+
+def revenue_fact_view(spark: SparkSession, path: str) -> DataFrame:
+    return R.revenue_fact_view(view_model(spark, path).facts)
+
+
+def centre_cost_trend(spark: SparkSession, path: str) -> DataFrame:
+    m = model(spark, path)
+    return T.centre_cost_trend(m.direct, m.overhead)
+
+
+def alert_streaks(spark: SparkSession, path: str) -> DataFrame:
+    return T.alert_streaks(alert_worklist(spark, path))
+
+
+def trend_drilldown(spark: SparkSession, path: str) -> DataFrame:
+    return T.trend_drilldown(_report_view(spark, path))
+
+
+def fx_rate_history_gaps(spark: SparkSession, path: str) -> DataFrame:
+    m = model(spark, path)
+    return T.fx_rate_history_gaps(_staged(spark, path), m.t.budget_lines, m.rates)

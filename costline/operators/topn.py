@@ -30,9 +30,15 @@ def top_n_with_others(totals: DataFrame, parents: list, label: str, value: str,
 
     ``totals`` holds one row per (parents..., label).
     """
-    w = Window.partitionBy(*parents).orderBy(F.col(value).desc(), F.col(label).asc()) if parents else \
-        Window.orderBy(F.col(value).desc(), F.col(label).asc())
-    ranked = totals.withColumn("rank", F.row_number().over(w))
+    order = [F.col(value).desc(), F.col(label).asc()]
+    if parents:
+        ranked = totals.withColumn("rank", F.row_number().over(Window.partitionBy(*parents).orderBy(*order)))
+    else:
+        # Only the first n members are sorted; a window over all would do so in one task.
+        top = totals.orderBy(*order).limit(n).select(
+            F.col(label).alias("__label"), F.row_number().over(Window.orderBy(*order)).alias("__rank"))
+        ranked = totals.join(F.broadcast(top), F.col(label).eqNullSafe(F.col("__label")), "left").withColumn(
+            "rank", F.coalesce("__rank", F.lit(n + 1)))
     kept = ranked.where(F.col("rank") <= n).select(*parents, F.col("rank").cast("int").alias("rank"),
                                                    F.col(label).alias(label), F.col(value).alias(value),
                                                    F.lit(False).alias("is_other"))

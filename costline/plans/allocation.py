@@ -32,6 +32,13 @@ def category_classes(cost_objects: DataFrame) -> DataFrame:
                                                                          F.col("class").alias("category_type"))
 
 
+def totals_by_target(rows: DataFrame, *outcomes: str) -> DataFrame:
+    """Posted rows of the given outcomes summed per centre, service, category and month."""
+    return (rows.where(F.col("outcome").isin(*outcomes))
+            .groupBy("outcome", "centre_code", "service_code", "category_code", "period_id")
+            .agg(money_sum("amount_base").alias("amount_base")))
+
+
 def cost_by_centre_category(posting: DataFrame, cost_objects: DataFrame) -> DataFrame:
     """ACTUAL facts summed per (centre, category, month), tagged with centre tier and category type.
 

@@ -88,6 +88,7 @@ reasoned AS (
 SELECT source_system, source_row_id,
        CASE WHEN reason IS NOT NULL THEN 'REJECTED' WHEN nature = 'COST' THEN 'COST_BUDGET' ELSE 'SERVICE_BUDGET' END
            AS outcome,
-       reason, period_id, centre_code, category_code, service_code,
+       reason, period_id, centre_code,
+       CASE WHEN reason IS NOT NULL OR nature = 'COST' THEN category_code END AS category_code, service_code,
        round(abs(amount * sign_multiplier)::DECIMAL(28, 4) * fx_rate, 4)::DECIMAL(18, 4) AS amount_base
 FROM reasoned

@@ -174,7 +174,7 @@ def post_lines(lines: DataFrame, rules: DataFrame, rates: DataFrame, settings: S
         F.col("glukid").cast("string").alias("source_row_id"),
         outcome.alias("outcome"),
         reason.alias("reason"),
-        F.when(period_ok, period).alias("period_id"),
+        period.alias("period_id"),
         F.col("category_code"),
         centre.alias("centre_code"),
         service.alias("service_code"),

@@ -91,7 +91,7 @@ reasoned AS (
 SELECT CAST(glukid AS VARCHAR) AS source_row_id,
        CASE WHEN reason IS NOT NULL THEN 'REJECTED' WHEN nature = 'COST' THEN 'ACTUAL' ELSE 'REVENUE' END AS outcome,
        reason, transaction_date,
-       CASE WHEN period BETWEEN '2018-01' AND '2025-12' THEN period END AS period_id,
+       period AS period_id,
        category_code, centre_code, service_code, amount_source, currency AS source_currency, fx_rate,
        round(amount_source::DECIMAL(28, 4) * fx_rate, 4)::DECIMAL(18, 4) AS amount_base
 FROM reasoned

@@ -2,7 +2,7 @@
 
 Each attribute is a DataFrame defined once from the inputs, so a report that
 needs several of them shares one plan per intermediate.  The month-level
-aggregates that feed many outputs (cost by centre and category, the two
+aggregates that feed many outputs (posted and budgeted totals, the two
 indicator tables) are checkpointed to the shared checkpoint folder: they are
 small, and cutting their lineage keeps report plans short and lets a lost
 executor recover from the checkpoint instead of recomputing the ledger.
@@ -13,7 +13,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from costline.plans import allocation as A
 from costline.plans import indicators as K
@@ -57,10 +56,19 @@ class LedgerModel:
     def activity(self) -> DataFrame:
         return activity_ingestion(self.t.activity_lines, self.t.cost_objects, self.settings)
 
+    @cached_property
+    def posted_totals(self) -> DataFrame:
+        """Monthly cost and revenue by target: every later table starts here, so the ledger is posted once."""
+        return cut_lineage(A.totals_by_target(self.posting, "ACTUAL", "REVENUE"))
+
+    @cached_property
+    def budget_totals(self) -> DataFrame:
+        """Monthly cost and revenue budgets by target, for the same reason."""
+        return cut_lineage(A.totals_by_target(self.budgets, "COST_BUDGET", "SERVICE_BUDGET"))
+
     @cached_property
     def costs(self) -> DataFrame:
-        """Centre x category x month cost: small, reused by many outputs, so checkpointed once."""
-        return cut_lineage(A.cost_by_centre_category(self.posting, self.t.cost_objects))
+        return A.cost_by_centre_category(self.posted_totals, self.t.cost_objects)
 
     @cached_property
     def direct(self) -> DataFrame:
@@ -76,7 +84,7 @@ class LedgerModel:
 
     @cached_property
     def centre_budgets(self) -> DataFrame:
-        return A.centre_budgets(self.budgets, self.t.cost_objects)
+        return A.centre_budgets(self.budget_totals, self.t.cost_objects)
 
     @cached_property
     def phase1(self) -> DataFrame:
@@ -96,11 +104,11 @@ class LedgerModel:
 
     @cached_property
     def revenue(self) -> DataFrame:
-        return K.revenue_by_service(self.posting)
+        return K.revenue_by_service(self.posted_totals)
 
     @cached_property
     def service_budgets(self) -> DataFrame:
-        return K.service_budgets(self.budgets)
+        return K.service_budgets(self.budget_totals)
 
     @cached_property
     def volumes(self) -> DataFrame:
@@ -124,6 +132,3 @@ class LedgerModel:
     def reporting_view(self) -> DataFrame:
         from costline.plans.reports import service_report_view
         return service_report_view(self.service_indicators, self.t.cost_objects)
-
-    def facts_with_outcome(self, *outcomes: str) -> DataFrame:
-        return self.posting.where(F.col("outcome").isin(*outcomes))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from costline.functions.dates import period_year
 from costline.functions.numbers import MONEY_SUM, ratio, times_rate
-from costline.functions.text import strip
+from costline.functions.text import blank_to_null, strip
 from costline.operators.lookup import small_side
 from costline.operators.topn import NOT_SPECIFIED, OTHER_LABEL, clean_label, top_n_with_others
 
@@ -49,6 +49,12 @@ REPORTING_VIEW_COLUMNS = ["service_code", "period_id", "year", "service_name", "
                           "service_net_position", "analytical_margin_pct"]
 
 
+CENTRE_VIEW_COLUMNS = ["centre_code", "period_id", "year", "centre_name", "centre_name_en", "tier", "centre_type",
+                       "total_direct_cost", "budget_direct", "allocated_ssc_cost", "total_occ_cost",
+                       "cost_variance_abs", "cost_variance_pct", "overhead_share_pct", "top_cost_category_share",
+                       "budget_consumption_ytd"]
+
+
 def centre_report_view(centre_indicators: DataFrame, cost_objects: DataFrame) -> DataFrame:
     ctr = small_side(cost_objects.where(F.col("object_kind") == "CENTRE").select(
         F.col("code").alias("__code"), F.col("name").alias("centre_name"), F.col("name_en").alias("centre_name_en"),
@@ -57,14 +63,35 @@ def centre_report_view(centre_indicators: DataFrame, cost_objects: DataFrame) ->
         "year", period_year("period_id"))
 
 
-def phase1_report_view(phase1: DataFrame, cost_objects: DataFrame) -> DataFrame:
-    """Phase 1 detail with source and destination centre names (the centre table joined twice)."""
-    ctr = cost_objects.where(F.col("object_kind") == "CENTRE")
-    src = small_side(ctr.select(F.col("code").alias("__s"), F.col("name").alias("source_name")), source=cost_objects)
-    dst = small_side(ctr.select(F.col("code").alias("__d"), F.col("name").alias("destination_name")),
-                     source=cost_objects)
-    return (phase1.join(src, F.col("source_ssc") == F.col("__s")).join(dst, F.col("destination_occ") == F.col("__d"))
-            .drop("__s", "__d"))
+def allocation_report_view(phase1: DataFrame, phase2: DataFrame, cost_objects: DataFrame) -> DataFrame:
+    """Both phases' allocation detail with the names of source and receiver, in one shape.
+
+    Rows whose source or receiver is missing from the dimension table are left out.  Phase 2 passes on
+    what phase 1 gave, so the phases' totals are not to be added.
+    """
+    def named(kind: str, side: str) -> DataFrame:
+        return small_side(cost_objects.where(F.col("object_kind") == kind).select(
+            F.col("code").alias(f"{side}_code"), F.col("name").alias(f"{side}_name"),
+            F.col("name_en").alias(f"{side}_name_en"), F.col("class").alias(f"{side}_class"),
+            F.col("class_detail").alias(f"{side}_class_en")), source=cost_objects)
+
+    def view(phase: int, detail: DataFrame, source: str, destination: str, receiver: str, costs: list) -> DataFrame:
+        rows = detail.select(F.lit(phase).alias("phase"), F.col(source).alias("source_code"),
+                             F.col(destination).alias("destination_code"), "period_id", "driver_code",
+                             "allocation_pct", *[c.cast(MONEY_SUM).alias(n) for c, n in
+                                                 zip(costs, ("direct_cost", "indirect_cost", "total_cost"))])
+        joined = rows.join(named("CENTRE", "source"), "source_code").join(named(receiver, "destination"),
+                                                                          "destination_code")
+        category = [F.when(F.col("phase") == 2, F.col(c)) for c in ("destination_class", "destination_class_en")]
+        return joined.select("phase", "source_code", "destination_code", "period_id", "driver_code", "allocation_pct",
+                             "source_name", "source_name_en", "destination_name", "destination_name_en",
+                             category[0].alias("service_category"), category[1].alias("service_category_en"),
+                             "direct_cost", "indirect_cost", "total_cost")
+
+    received = F.col("allocated_indirect_cost")
+    return view(1, phase1, "source_ssc", "destination_occ", "CENTRE", [zero(), received, received]).unionByName(
+        view(2, phase2, "source_occ", "destination_psl", "SERVICE",
+             [F.col("direct_allocated_cost"), F.col("indirect_allocated_cost"), F.col("total_allocated_cost")]))
 
 
 def phase2_report_view(phase2: DataFrame, cost_objects: DataFrame) -> DataFrame:
@@ -74,13 +101,12 @@ def phase2_report_view(phase2: DataFrame, cost_objects: DataFrame) -> DataFrame:
     return phase2.join(svc, F.col("destination_psl") == F.col("__code")).drop("__code")
 
 
-def revenue_fact_view(posting: DataFrame, cost_objects: DataFrame) -> DataFrame:
-    """Posted ledger revenue facts with their service names (left join: unknown services keep NULL names)."""
-    svc = small_side(cost_objects.where(F.col("object_kind") == "SERVICE").select(
-        F.col("code").alias("__code"), F.col("name").alias("service_name"), F.col("class").alias("service_category")),
-        source=cost_objects)
-    rev = posting.where(F.col("outcome") == "REVENUE")
-    return rev.join(svc, F.col("service_code") == F.col("__code"), "left").drop("__code")
+def revenue_fact_view(facts: DataFrame) -> DataFrame:
+    """Every revenue fact of the extracts with its category, product and account labels."""
+    return facts.where(F.col("measure_type") == "SERVICE_REVENUE").select(
+        "fingerprint", "reporting_year", "period_id", "service_code", F.col("category_name").alias("service_category"),
+        F.col("category_name_en").alias("service_category_en"), "service_name", "service_name_en",
+        blank_to_null("account").alias("account"), "account_en", "amount_source", "source_currency", "amount_base")
 
 
 def localize_labels(cost_objects: DataFrame, language: str = "en") -> DataFrame:
@@ -474,11 +500,8 @@ def annual_trend(view: DataFrame, dimension: str = "service_category", measure:
     rows = rows.select(F.col("year").alias("reporting_year"), clean_label(dimension).alias("member"),
                        F.col(measure).alias("v"))
     totals = rows.groupBy("member").agg(msum("v").alias("total"))
-    # Members are dimension values; ranking them globally is dimension-sized.
-    w = Window.orderBy(F.col("total").desc(), F.col("member").asc())
-    top = totals.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= n).select(
-        F.col("member").alias("__m"))
-    j = rows.join(small_side(top), F.col("member") == F.col("__m"), "left")
+    top = totals.orderBy(F.col("total").desc(), F.col("member").asc()).limit(n).select(F.col("member").alias("__m"))
+    j = rows.join(F.broadcast(top), F.col("member") == F.col("__m"), "left")
     is_other = F.col("__m").isNull()
     label = F.when(is_other, F.lit(OTHER_LABEL)).otherwise(F.col("member"))
     return j.groupBy("reporting_year", label.alias("member"), is_other.alias("is_other")).agg(
@@ -488,18 +511,16 @@ def annual_trend(view: DataFrame, dimension: str = "service_category", measure:
 def trend_pivot(trend: DataFrame) -> DataFrame:
     """Complete year x member grid of a trend, gaps as 0, stacked values floored at 0, signed year totals."""
     by_member = trend.groupBy("reporting_year", "member").agg(msum("value").alias("value"))
-    wide = by_member.groupBy("reporting_year").pivot("member").agg(F.first("value"))
-    members = [c for c in wide.columns if c != "reporting_year"]
-    if not members:
-        return by_member.select("reporting_year", "member", "value", F.col("value").alias("stacked_value"),
-                                F.col("value").alias("year_total"))
-    wide = wide.fillna(0, subset=members)
-    long = wide.unpivot(["reporting_year"], members, "member", "value")
-    long = long.withColumn("value", F.col("value").cast(MONEY_SUM))
+    # A trend has a few members and years; their sets fit in one row.
+    seen = by_member.agg(F.collect_set("reporting_year").alias("years"), F.collect_set("member").alias("members"))
+    grid = seen.select(F.explode("years").alias("reporting_year"), "members").select(
+        "reporting_year", F.explode("members").alias("member"))
+    filled = grid.join(by_member, ["reporting_year", "member"], "left").withColumn(
+        "value", F.coalesce("value", zero()))
     w = Window.partitionBy("reporting_year")
-    return long.select("reporting_year", "member", "value",
-                       F.greatest(F.col("value"), zero()).cast(MONEY_SUM).alias("stacked_value"),
-                       F.sum("value").over(w).cast(MONEY_SUM).alias("year_total"))
+    return filled.select("reporting_year", "member", "value",
+                         F.greatest(F.col("value"), zero()).cast(MONEY_SUM).alias("stacked_value"),
+                         F.sum("value").over(w).cast(MONEY_SUM).alias("year_total"))
 
 
 def trend_summary(view: DataFrame) -> DataFrame:

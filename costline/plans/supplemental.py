@@ -67,7 +67,8 @@ def budget_ingestion(budget_lines: DataFrame, rules: DataFrame, rates: DataFrame
     outcome = F.when(reason.isNotNull(), "REJECTED").when(nature == "COST", "COST_BUDGET").otherwise("SERVICE_BUDGET")
     amount_base = round_money(F.abs(F.col("amount") * F.col("sign_multiplier")) * F.col("fx_rate"))
     return fx.select("source_system", "source_row_id", outcome.alias("outcome"), reason.alias("reason"),
-                     "period_id", centre.alias("centre_code"), F.col("category_code"), service.alias("service_code"),
+                     "period_id", centre.alias("centre_code"),
+                     F.when(outcome != "SERVICE_BUDGET", F.col("category_code")).alias("category_code"), service.alias("service_code"),
                      amount_base.alias("amount_base"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costline.functions.codes import stable_code
+from costline.functions.dates import year_end
 from costline.functions.numbers import MONEY, MONEY_SUM, parse_decimal, parse_year, ratio, round_money, times_rate
 from costline.functions.text import currency_code, non_blank, strip, strip_or_empty
 from costline.operators.lookup import small_side
@@ -295,7 +296,10 @@ def translate_labels(normalised: DataFrame, view_labels: DataFrame) -> DataFrame
 
 
 def derive_periods(spark: SparkSession, parsed: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Monthly periods of the configured window and one annual period per extract year."""
+    """Monthly periods of the configured window and one annual period per extract year.
+
+    A year that no date can hold, such as 20210101, has no end date.
+    """
     months = spark.range(1).select(F.explode(F.sequence(
         F.to_date(F.lit(settings.first_period + "-01")), F.to_date(F.lit(settings.last_period + "-01")),
         F.expr("interval 1 month"))).alias("d"))
@@ -308,7 +312,7 @@ def derive_periods(spark: SparkSession, parsed: DataFrame, settings: Settings =
                           F.col("reporting_year").alias("year"), F.lit(None).cast("int").alias("month"),
                           F.lit("YEAR").alias("granularity"),
                           F.concat(F.lit("Annual "), F.col("reporting_year").cast("string")).alias("label"),
-                          F.make_date(F.col("reporting_year"), F.lit(12), F.lit(31)).alias("period_end_date"),
+                          year_end("reporting_year").alias("period_end_date"),
                           F.lit(True).alias("is_closed"))
     return monthly.unionByName(annual)
 

@@ -314,6 +314,11 @@ def allocation_run(spark: SparkSession, path: str) -> DataFrame:
     return counts
 
 
+def full_refresh(spark: SparkSession, path: str) -> DataFrame:
+    """Runs all ledger-side loads and allocation, publishes their tables and returns the control totals."""
+    return runs.full_refresh(spark, Tables(spark, path))
+
+
 def integrity_check(spark: SparkSession, path: str) -> DataFrame:
     m = model(spark, path)
     t = m.t

@@ -1,17 +1,19 @@
 """End-to-end runs that validate, write outputs and report counts.
 
-Every run writes to a fresh run folder (never over the inputs it reads) and
-returns a small DataFrame of row counts or audit rows.  Writes are Parquet;
+Every run writes to a fresh folder (never over the inputs it reads), makes it
+current when all its tables are complete, and returns a small DataFrame of row counts or audit rows.  Writes are Parquet;
 facts are partitioned by period so later reads prune by year and month.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costline.functions.numbers import MONEY_SUM
 from costline.plans import ledger as L
 from costline.plans.alerts import ALERT_COLUMNS
 from costline.plans.allocation import validate_allocation_rules
@@ -19,13 +21,12 @@ from costline.plans.mapping import mapping_rule_load
 from costline.plans.fx import fx_rate_load
 from costline.plans.model import LedgerModel
 from costline.plans.views import AUDIT_COLUMNS, FACT_COLUMNS, ViewModel, load_audit
-from costline.session import new_run_dir
+from costline.session import cut_lineage
 from costline.settings import DEFAULT, Settings
+from costline.sources.published import publishing
 from costline.sources.tables import Tables
 
-
-class RunFailed(RuntimeError):
-    """A run stopped before writing anything."""
+TOTALS_SCHEMA = "output_name string, rows bigint, control_total decimal(28,4)"
 
 
 def _write(df: DataFrame, folder: str, name: str, partition_by: list | None = None) -> str:
@@ -52,42 +53,63 @@ def allocation_run(spark: SparkSession, tables: Tables, out_root: str | None = N
 
     When any allocation source misses 100 percent, nothing is written and the result is empty.
     """
-    check = validate_allocation_rules(tables.allocation_rules)
-    if check.where(~F.col("run_allowed")).limit(1).count() > 0:
-        schema = "output_name string, rows bigint"
-        return spark.createDataFrame([], schema), None
+    if not _rules_allow(tables):
+        return spark.createDataFrame([], "output_name string, rows bigint"), None
     m = LedgerModel(tables, settings)
-    folder = new_run_dir(spark, out_root, "allocation")
-    _write(m.phase1, folder, "allocation_phase1", ["period_id"])
-    _write(m.phase2, folder, "allocation_phase2", ["period_id"])
-    _write(m.centre_indicators, folder, "centre_indicators")
-    _write(m.service_indicators, folder, "service_indicators")
-    _write(m.alerts.select(*ALERT_COLUMNS), folder, "alerts")
+    with publishing(spark, "allocation", out_root) as folder:
+        _write(m.phase1, folder, "allocation_phase1", ["period_id"])
+        _write(m.phase2, folder, "allocation_phase2", ["period_id"])
+        _write(m.centre_indicators, folder, "centre_indicators")
+        _write(m.service_indicators, folder, "service_indicators")
+        _write(m.alerts.select(*ALERT_COLUMNS), folder, "alerts")
     names = ["allocation_phase1", "allocation_phase2", "centre_indicators", "service_indicators", "alerts"]
     return _counts(spark, folder, names), folder
 
 
-def allocation_run_counts(tables: Tables, settings: Settings = DEFAULT) -> DataFrame:
-    """Row counts an allocation run would write (no writes); empty when the rules fail validation."""
-    spark = tables.spark
-    m = LedgerModel(tables, settings)
-    check = validate_allocation_rules(tables.allocation_rules).agg(F.min(F.col("run_allowed").cast("int"))
-                                                                   .alias("ok"))
-    outputs = [("allocation_phase1", m.phase1), ("allocation_phase2", m.phase2),
-               ("centre_indicators", m.centre_indicators), ("service_indicators", m.service_indicators),
-               ("alerts", m.alerts)]
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("output_name"), "rows")
-             for n, df in outputs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _gate(out, check)
+def _rules_allow(tables: Tables) -> bool:
+    """Whether every allocation source spreads 100 percent."""
+    return validate_allocation_rules(tables.allocation_rules).where(~F.col("run_allowed")).isEmpty()
+
 
+def full_refresh(spark: SparkSession, tables: Tables, out_root: str | None = None,
+                 settings: Settings = DEFAULT) -> DataFrame:
+    """Load ledger, budgets and activity, allocate, and publish all result tables together.
 
-def _gate(out: DataFrame, check: DataFrame) -> DataFrame:
-    """Keep ``out`` only when the one-row rule check allows the run (one scalar reaches the driver)."""
-    ok = check.first()["ok"]
-    return out if ok is None or ok == 1 else out.where(F.lit(False))
+    Returns row count and control total of every published table; nothing when the allocation rules do
+    not spread 100 percent.  Budget and activity files hold all loads so far; the latest load of each row
+    id counts, so a rerun never doubles one.
+    """
+    if not _rules_allow(tables):
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    rules, rates = mapping_rule_load(tables.mapping_rules), fx_rate_load(tables.fx_quotes, settings=settings)
+    with publishing(spark, "full_refresh", out_root) as folder:
+        ledger = cut_lineage(L.ledger_ingestion(tables.gl_lines, rules, rates, settings=settings))
+        m = LedgerModel(tables, settings, posting=ledger)
+        m.budgets, m.activity = cut_lineage(m.budgets), cut_lineage(m.activity)
+        issues = [rows.where(F.col("outcome") == "REJECTED").select(
+            F.lit(source).alias("source"), "source_row_id", F.col("reason").alias("issue_type"))
+            for source, rows in (("ledger", ledger), ("budget", m.budgets), ("activity", m.activity))]
+        outputs = [
+            ("cost_facts", ledger.where(F.col("outcome") == "ACTUAL"), "amount_base"),
+            ("revenue_facts", ledger.where(F.col("outcome") == "REVENUE"), "amount_base"),
+            ("cost_budgets", m.budgets.where(F.col("outcome") == "COST_BUDGET"), "amount_base"),
+            ("service_budgets", m.budgets.where(F.col("outcome") == "SERVICE_BUDGET"), "amount_base"),
+            ("activity_volumes", m.activity.where(F.col("outcome") == "LOADED"), "volume_units"),
+            ("allocation_phase1", m.phase1, "allocated_indirect_cost"),
+            ("allocation_phase2", m.phase2, "total_allocated_cost"),
+            ("centre_indicators", m.centre_indicators, "total_occ_cost"),
+            ("service_indicators", m.service_indicators, "service_net_position"),
+            ("alerts", m.alerts.select(*ALERT_COLUMNS), None),
+            ("quality_issues", issues[0].union(issues[1]).union(issues[2]), None),
+        ]
+        for name, rows, _ in outputs:
+            _write(rows, folder, name)
+        totals = [spark.read.schema(rows.schema).parquet(os.path.join(folder, name)).agg(
+            F.count("*").alias("rows"), F.coalesce(F.sum(amount) if amount else F.lit(None), F.lit(0))
+            .cast(MONEY_SUM).alias("control_total")).select(F.lit(name).alias("output_name"), "rows", "control_total")
+            for name, rows, amount in outputs]
+        _write(reduce(DataFrame.union, totals).coalesce(1), folder, "run_totals")
+    return spark.read.schema(TOTALS_SCHEMA).parquet(os.path.join(folder, "run_totals"))
 
 
 def ledger_ingestion_run(spark: SparkSession, tables: Tables, date_from="2018-01-01", date_to="2025-12-31",
@@ -106,23 +128,23 @@ def ledger_ingestion_run(spark: SparkSession, tables: Tables, date_from="2018-01
         rec = spark.createDataFrame([(batch_id, settings.ledger_source_system, "FAILED")],
                                     "batch_id bigint, source_system string, status string")
         return rec, None
-    folder = new_run_dir(spark, out_root, f"ledger-{batch_id}")
-    facts = outcome.where(F.col("outcome").isin("ACTUAL", "REVENUE")).withColumn("batch_id", F.lit(batch_id))
-    _write(facts.where(F.col("outcome") == "ACTUAL"), folder, "actual_transactions", ["period_id"])
-    _write(facts.where(F.col("outcome") == "REVENUE"), folder, "revenue_transactions", ["period_id"])
-    issues = outcome.where(F.col("outcome") == "REJECTED").select(
-        F.lit(batch_id).alias("batch_id"), F.lit(settings.ledger_source_system).alias("source_system"),
-        "source_row_id", F.col("reason").alias("issue_type"), F.lit("ERROR").alias("severity"))
-    _write(issues, folder, "data_quality_issues")
-    written = spark.read.parquet(os.path.join(folder, "actual_transactions")).count() + spark.read.parquet(
-        os.path.join(folder, "revenue_transactions")).count()
-    rejected = spark.read.parquet(os.path.join(folder, "data_quality_issues")).count()
-    status = "SUCCESS" if rejected == 0 else "PARTIAL_SUCCESS"
-    rec = spark.createDataFrame([(batch_id, settings.ledger_source_system, str(date_from), str(date_to),
-                                  written + rejected, written, rejected, status)],
-                                "batch_id bigint, source_system string, date_from string, date_to string, "
-                                "rows_extracted bigint, rows_loaded bigint, rows_rejected bigint, status string")
-    _write(rec, folder, "ingestion_batches")
+    with publishing(spark, "ledger", out_root) as folder:
+        facts = outcome.where(F.col("outcome").isin("ACTUAL", "REVENUE")).withColumn("batch_id", F.lit(batch_id))
+        _write(facts.where(F.col("outcome") == "ACTUAL"), folder, "actual_transactions", ["period_id"])
+        _write(facts.where(F.col("outcome") == "REVENUE"), folder, "revenue_transactions", ["period_id"])
+        issues = outcome.where(F.col("outcome") == "REJECTED").select(
+            F.lit(batch_id).alias("batch_id"), F.lit(settings.ledger_source_system).alias("source_system"),
+            "source_row_id", F.col("reason").alias("issue_type"), F.lit("ERROR").alias("severity"))
+        _write(issues, folder, "data_quality_issues")
+        written = spark.read.parquet(os.path.join(folder, "actual_transactions")).count() + spark.read.parquet(
+            os.path.join(folder, "revenue_transactions")).count()
+        rejected = spark.read.parquet(os.path.join(folder, "data_quality_issues")).count()
+        status = "SUCCESS" if rejected == 0 else "PARTIAL_SUCCESS"
+        rec = spark.createDataFrame([(batch_id, settings.ledger_source_system, str(date_from), str(date_to),
+                                      written + rejected, written, rejected, status)],
+                                    "batch_id bigint, source_system string, date_from string, date_to string, "
+                                    "rows_extracted bigint, rows_loaded bigint, rows_rejected bigint, status string")
+        _write(rec, folder, "ingestion_batches")
     return rec, folder
 
 
@@ -133,15 +155,15 @@ def view_ingestion_run(spark: SparkSession, tables: Tables, year_from: int = 201
     vm = ViewModel(tables, settings, centre_source, year_from, year_to)
     if vm.has_coverage_gaps():
         return load_audit(vm, failed=True), None
-    folder = new_run_dir(spark, out_root, "extract")
-    _write(vm.facts.select(*FACT_COLUMNS), folder, "view_facts", ["reporting_year"])
-    _write(vm.centres, folder, "cost_centres")
-    _write(vm.services, folder, "service_lines")
-    _write(vm.issues, folder, "data_quality_issues")
-    _write(vm.centre_indicators, folder, "centre_indicators")
-    _write(vm.allocations, folder, "allocations")
-    _write(vm.service_indicators, folder, "service_indicators")
-    _write(vm.alerts.select(*ALERT_COLUMNS), folder, "alerts")
-    audit = load_audit(vm, failed=False).select(*AUDIT_COLUMNS)
-    _write(audit, folder, "load_audit")
+    with publishing(spark, "extract", out_root) as folder:
+        _write(vm.facts.select(*FACT_COLUMNS), folder, "view_facts", ["reporting_year"])
+        _write(vm.centres, folder, "cost_centres")
+        _write(vm.services, folder, "service_lines")
+        _write(vm.issues, folder, "data_quality_issues")
+        _write(vm.centre_indicators, folder, "centre_indicators")
+        _write(vm.allocations, folder, "allocations")
+        _write(vm.service_indicators, folder, "service_indicators")
+        _write(vm.alerts.select(*ALERT_COLUMNS), folder, "alerts")
+        audit = load_audit(vm, failed=False).select(*AUDIT_COLUMNS)
+        _write(audit, folder, "load_audit")
     return spark.read.parquet(os.path.join(folder, "load_audit")), folder

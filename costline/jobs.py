@@ -320,10 +320,7 @@ def full_refresh(spark: SparkSession, path: str) -> DataFrame:
 
 
 def integrity_check(spark: SparkSession, path: str) -> DataFrame:
-    m = model(spark, path)
-    t = m.t
-    return Q.integrity_check(t.gl_lines, m.posting, t.mapping_rules, t.allocation_rules, m.rates, t.budget_lines,
-                             t.alert_rules, t.cost_objects)
+    return Q.integrity_check(model(spark, path))
 
 
 # ---- reports -----------------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from costline.plans import allocation as A
 from costline.plans import indicators as K
@@ -61,6 +62,11 @@ class LedgerModel:
         """Monthly cost and revenue by target: every later table starts here, so the ledger is posted once."""
         return cut_lineage(A.totals_by_target(self.posting, "ACTUAL", "REVENUE"))
 
+    @cached_property
+    def posted_counts(self) -> DataFrame:
+        """Number ``n`` of posted lines per outcome, centre and category, for the integrity checks."""
+        return cut_lineage(self.posting.groupBy("outcome", "centre_code", "category_code").agg(F.count("*").alias("n")))
+
     @cached_property
     def budget_totals(self) -> DataFrame:
         """Monthly cost and revenue budgets by target, for the same reason."""

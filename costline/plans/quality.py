@@ -6,11 +6,16 @@ All checks are aggregates or anti-joins against small dimension tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costline.functions.text import non_blank
 from costline.operators.lookup import small_side
+from costline.plans.model import LedgerModel
 
 # Severities an alert rule may carry.
 KNOWN_SEVERITIES = ("CRITICAL", "PRIORITY_REVIEW", "WARNING", "DATA_QUALITY")
@@ -26,39 +31,50 @@ def _check(name: str, violations: DataFrame, weight: str | None = None) -> DataF
         F.lit(name).alias("check_name"), "violations", (F.col("violations") == 0).alias("passes"))
 
 
-def integrity_check(gl: DataFrame, posting: DataFrame, mapping_rules: DataFrame, allocation_rules: DataFrame,
-                    fx_rates: DataFrame, budget_lines: DataFrame, alert_rules: DataFrame,
-                    cost_objects: DataFrame) -> DataFrame:
-    codes = cost_objects.select(F.col("code").alias("__code"))
-    centres = cost_objects.where(F.col("object_kind") == "CENTRE").select(F.col("code").alias("__code"))
-    categories = cost_objects.where(F.col("object_kind") == "CATEGORY").select(F.col("code").alias("__code"))
-
-    def missing_from(df, col, dim):
-        return df.join(small_side(dim, source=cost_objects), F.col(col) == F.col("__code"), "left_anti")
-
-    dup_ids = gl.groupBy("glukid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    actual = posting.where(F.col("outcome") == "ACTUAL")
-    bad_class = cost_objects.where(
-        ((F.col("object_kind") == "CENTRE") & ~F.col("class").isin(*CENTRE_CLASSES))
-        | ((F.col("object_kind") == "CATEGORY") & ~F.col("class").isin(*CATEGORY_CLASSES)))
-    checks = [
-        _check("gl_duplicate_ids", dup_ids, "n"),
-        _check("posted_unknown_centre", missing_from(actual, "centre_code", centres)),
-        _check("posted_unknown_category", missing_from(actual, "category_code", categories)),
-        _check("rule_unknown_target", missing_from(mapping_rules.select(F.trim("target_code").alias("t")), "t", codes)),
-        _check("allocation_unknown_centre",
-               allocation_rules.join(small_side(codes, source=cost_objects), F.col("source_code") == F.col("__code"),
-                                     "left").withColumnRenamed("__code", "__s")
-               .join(small_side(codes, source=cost_objects), F.col("destination_code") == F.col("__code"), "left")
-               .where(F.col("__s").isNull() | F.col("__code").isNull())),
-        _check("allocation_pct_out_of_range",
-               allocation_rules.where((F.col("allocation_pct") <= 0) | (F.col("allocation_pct") > 100))),
-        _check("fx_rate_not_positive", fx_rates.where(~(F.col("rate") > 0))),
-        _check("budget_missing_id", budget_lines.where(~non_blank("source_row_id"))),
-        _check("alert_unknown_severity", alert_rules.where(~F.col("severity").isin(*KNOWN_SEVERITIES))),
-        _check("cost_objects_bad_class", bad_class),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+def integrity_check(model: LedgerModel) -> DataFrame:
+    """One row per check; a table that cannot be read fails its own checks with unknown violations."""
+    t = model.t
+
+    def missing_from(df, col, *kinds):
+        objects = t.cost_objects.where(F.col("object_kind").isin(*kinds)) if kinds else t.cost_objects
+        codes = small_side(objects.select(F.col("code").alias("__code")), source=t.cost_objects)
+        return df.join(codes, F.col(col) == F.col("__code"), "left_anti")
+
+    def unknown_rule_ends():
+        rules = t.allocation_rules
+        known = small_side(t.cost_objects.select("code").distinct(), source=t.cost_objects)
+        return (rules.join(known.select(F.col("code").alias("__s")), F.col("source_code") == F.col("__s"), "left")
+                .join(known.select(F.col("code").alias("__d")), F.col("destination_code") == F.col("__d"), "left")
+                .where("__s is null or __d is null"))
+
+    def bad_classes():
+        kind, known = F.col("object_kind"), F.col("class")
+        return t.cost_objects.where(((kind == "CENTRE") & ~known.isin(*CENTRE_CLASSES))
+                                    | ((kind == "CATEGORY") & ~known.isin(*CATEGORY_CLASSES)))
+
+    def actual():
+        return model.posted_counts.where(F.col("outcome") == "ACTUAL")
+
+    checks = {
+        "gl_duplicate_ids": lambda: (t.gl_lines.groupBy("glukid").agg(F.count("*").alias("n")).where("n > 1"), "n"),
+        "posted_unknown_centre": lambda: (missing_from(actual(), "centre_code", "CENTRE"), "n"),
+        "posted_unknown_category": lambda: (missing_from(actual(), "category_code", "CATEGORY"), "n"),
+        "rule_unknown_target": lambda: (
+            missing_from(t.mapping_rules.select(F.trim("target_code").alias("target")), "target"), None),
+        "allocation_unknown_centre": lambda: (unknown_rule_ends(), None),
+        "allocation_pct_out_of_range": lambda: (
+            t.allocation_rules.where("allocation_pct <= 0 or allocation_pct > 100"), None),
+        "fx_rate_not_positive": lambda: (model.rates.where("not rate > 0"), None),
+        "budget_missing_id": lambda: (t.budget_lines.where(~non_blank("source_row_id")), None),
+        "alert_unknown_severity": lambda: (
+            t.alert_rules.where(~F.col("severity").isin(*KNOWN_SEVERITIES)), None),
+        "cost_objects_bad_class": lambda: (bad_classes(), None),
+    }
+    return reduce(DataFrame.union, [_checked(t.spark, name, build) for name, build in checks.items()])
+
+
+def _checked(spark: SparkSession, name: str, build: Callable) -> DataFrame:
+    try:
+        return _check(name, *build())
+    except AnalysisException:
+        return spark.createDataFrame([(name, None, False)], "check_name string, violations bigint, passes boolean")

@@ -114,21 +114,19 @@ def full_refresh(spark: SparkSession, tables: Tables, out_root: str | None = Non
 
 def ledger_ingestion_run(spark: SparkSession, tables: Tables, date_from="2018-01-01", date_to="2025-12-31",
                          out_root: str | None = None, strict: bool = False, batch_id: int | None = None,
-                         settings: Settings = DEFAULT) -> tuple[DataFrame, str | None]:
+                         settings: Settings = DEFAULT) -> tuple[DataFrame, str]:
     """Ledger load: stage, post, write cost and revenue facts, quality issues and a batch record.
 
-    With ``strict`` any invalid line fails the batch before anything is written.  Returns the batch record.
+    With ``strict`` any invalid line is an error before anything is written, and the run log says FAILED.
+    Returns the batch record and the folder of the tables.
     """
     batch_id = batch_id or L.default_batch_id()
     rules = mapping_rule_load(tables.mapping_rules)
     rates = fx_rate_load(tables.fx_quotes, settings=settings)
-    outcome = L.ledger_ingestion(tables.gl_lines, rules, rates, date_from, date_to, settings)
-    invalid = outcome.where(F.col("reason").isin("INVALID_DATE", "INVALID_AMOUNT"))
-    if strict and invalid.limit(1).count() > 0:
-        rec = spark.createDataFrame([(batch_id, settings.ledger_source_system, "FAILED")],
-                                    "batch_id bigint, source_system string, status string")
-        return rec, None
     with publishing(spark, "ledger", out_root) as folder:
+        outcome = cut_lineage(L.ledger_ingestion(tables.gl_lines, rules, rates, date_from, date_to, settings))
+        if strict and not outcome.where(F.col("reason").isin("INVALID_DATE", "INVALID_AMOUNT")).isEmpty():
+            raise ValueError("the ledger has lines without a valid date or amount")
         facts = outcome.where(F.col("outcome").isin("ACTUAL", "REVENUE")).withColumn("batch_id", F.lit(batch_id))
         _write(facts.where(F.col("outcome") == "ACTUAL"), folder, "actual_transactions", ["period_id"])
         _write(facts.where(F.col("outcome") == "REVENUE"), folder, "revenue_transactions", ["period_id"])

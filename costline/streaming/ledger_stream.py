@@ -18,7 +18,6 @@ or a restarted job can only add copies, never lose rows.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,6 @@ from costline.functions.text import currency_code, strip_or_empty
 from costline.functions.dates import cyyddd_to_date
 from costline.operators.merge import latest_per_key
 from costline.plans.ledger import INGESTION_COLUMNS, is_ledger_type, post_lines
-from costline.session import ensure_checkpoint_dir
 from costline.settings import DEFAULT, Settings
 
 STREAM_COLUMNS = INGESTION_COLUMNS + ["glupmj", "glupmt"]
@@ -72,14 +70,13 @@ def read_current_facts(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def start_ledger_stream(spark: SparkSession, landing_dir: str, log_dir: str, rules: DataFrame, rates: DataFrame,
-                        schema, checkpoint_dir: str | None = None, settings: Settings = DEFAULT,
+                        schema, checkpoint_dir: str, settings: Settings = DEFAULT,
                         max_files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Start posting ledger files as they land in ``landing_dir``; returns the running query.
 
-    The stream checkpoint defaults to a ``ledger-stream`` folder under the cluster's shared
-    checkpoint folder.  With ``available_now`` the query processes what has landed and stops.
+    ``checkpoint_dir`` is this stream's own folder on shared storage; started again with it, also in a new
+    session, the stream goes on where it stopped.  With ``available_now`` the query processes what has landed and stops.
     """
-    checkpoint_dir = checkpoint_dir or os.path.join(ensure_checkpoint_dir(spark), "ledger-stream")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -3,6 +3,8 @@
 import pytest
 
 from costline.plans import runs
+from costline.plans.model import LedgerModel
+from costline.plans.quality import integrity_check
 from costline.sources.published import current_table, publishing, run_log
 from costline.sources.tables import Tables
 
@@ -39,3 +41,22 @@ def test_refresh_needs_complete_allocation_rules(spark, sf_small, tmp_path):
     short = tables.replace(allocation_rules=tables.allocation_rules.limit(1))
     assert runs.full_refresh(spark, short, str(tmp_path)).count() == 0
     assert run_log(spark, str(tmp_path)).count() == 0
+
+
+def test_strict_ledger_load_stops_at_invalid_lines(spark, sf_small, tmp_path):
+    root, tables = str(tmp_path), Tables(spark, sf_small)
+    batch, _ = runs.ledger_ingestion_run(spark, tables, out_root=root)
+    with pytest.raises(ValueError):
+        runs.ledger_ingestion_run(spark, tables, out_root=root, strict=True)
+    facts = current_table(spark, "ledger", "actual_transactions", root).count()
+    facts += current_table(spark, "ledger", "revenue_transactions", root).count()
+    assert facts == batch.first().rows_loaded > 0
+    assert sorted(r.status for r in run_log(spark, root).collect()) == ["FAILED", "SUCCESS"]
+
+
+def test_a_table_that_cannot_be_read_fails_only_its_own_checks(spark, sf_small):
+    tables = Tables(spark, sf_small).replace(budget_lines=spark.range(1), alert_rules=spark.range(1))
+    got = {r.check_name: r for r in integrity_check(LedgerModel(tables)).collect()}
+    assert len(got) == 10
+    assert not got["budget_missing_id"].passes and got["budget_missing_id"].violations is None
+    assert got["gl_duplicate_ids"].violations > 0 and got["fx_rate_not_positive"].passes

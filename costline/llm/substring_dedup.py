@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.n
 def _shared_representatives(docs: DataFrame, id_type: T.DataType, window: int) -> DataFrame:
     """Per document the window representatives that occur in another document too."""
     schema = T.StructType([T.StructField("id", id_type), T.StructField("variant", T.IntegerType()),
-                           T.StructField("run", T.LongType())])
+                           T.StructField("run", T.LongType()), T.StructField("known", T.BooleanType())])
 
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -51,14 +52,30 @@ def _shared_representatives(docs: DataFrame, id_type: T.DataType, window: int) -
             smallest, owner = smallest[order], owner[order]
             new = np.ones(len(owner), bool)
             new[1:] = (smallest[1:] != smallest[:-1]) | (owner[1:] != owner[:-1])
-            rows = pa.array(owner[new])
+            rows, found = pa.array(owner[new]), smallest[new]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(rows), batch.column("variant").take(rows), pa.array(smallest[new].view(np.int64))],
-                names=schema.names)
+                [batch.column("id").take(rows), batch.column("variant").take(rows), pa.array(found.view(np.int64)),
+                 pa.array(_first_equal(found) < np.arange(len(found)))], names=schema.names)
 
     runs = docs.mapInArrow(represent, schema)
-    repeated = runs.groupBy("run").count().where("count > 1").select("run")
-    return runs.join(repeated, "run").groupBy("id", "variant").agg(F.collect_list("run").alias("runs"))
+    repeated = runs.groupBy("run").count().where("count > 1").select(F.col("run").alias("repeated"))
+    # A run seen before in its batch is known to be repeated.  Such rows are spread over all tasks, so
+    # that a run in a large share of all documents does not meet in one.
+    key = F.when(F.col("known"), F.xxhash64("id", "run")).otherwise(F.col("run"))
+    return (runs.join(repeated, key == F.col("repeated"), "left").where("known or repeated is not null")
+            .groupBy("id", "variant").agg(F.collect_list("run").alias("runs")))
+
+
+def _first_equal(*keys: np.ndarray) -> np.ndarray:
+    """For each row the index of the first row with equal keys."""
+    order = np.lexsort(keys)
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order[1:]] != key[order[:-1]]
+    first = np.empty(len(order), np.int64)
+    first[order] = order[new][np.cumsum(new) - 1]
+    return first
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -88,9 +105,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     # The texts are shuffled once: the plan uses their exchange here and again for the result.
     edges = _repeated_edges(named.join(runs, ["id", "variant"]), id_type, window)
-    same_words = W.partitionBy("edge", "check").orderBy("id", "position")
-    found = edges.withColumns({"source_id": F.first("id").over(same_words),
-                               "source_start": F.first("position").over(same_words)}).where("id > source_id")
+    # Windows with a source in their own batch need no other and are spread over all tasks.
+    spread = F.when(F.col("near_id").isNotNull(), F.xxhash64("id", "position"))
+    same_words = W.partitionBy("edge", "check", spread).orderBy("id", "position")
+    found = edges.withColumns({"source_id": F.coalesce("near_id", F.first("id").over(same_words)),
+                               "source_start": F.coalesce("near_start", F.first("position").over(same_words))}
+                              ).where("id > source_id")
     in_text = W.partitionBy("id", "variant").orderBy("position")
     step = F.col("position") - F.lag("position").over(in_text)  # 0 for repeated rows
     follows = ((step <= 1) & (F.lag("source_id").over(in_text) == F.col("source_id"))
@@ -112,10 +132,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def _repeated_edges(docs: DataFrame, id_type: T.DataType, window: int) -> DataFrame:
-    """A hash (of 64 and 16 bits) and the place of every window whose representative other documents have too."""
+    """A hash (of 64 and 16 bits) and the place of every window whose representative other documents have too.
+
+    ``near_id`` and ``near_start`` are the first place of the same words in an earlier document of the
+    batch, if any.  Documents are sorted, so that a repeated task forms the same batches.
+    """
     schema = T.StructType([T.StructField("id", id_type), T.StructField("variant", T.IntegerType()),
                            T.StructField("position", T.IntegerType()), T.StructField("edge", T.LongType()),
-                           T.StructField("check", T.IntegerType())])
+                           T.StructField("check", T.IntegerType()), T.StructField("near_id", id_type),
+                           T.StructField("near_start", T.IntegerType())])
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -123,13 +148,17 @@ def _repeated_edges(docs: DataFrame, id_type: T.DataType, window: int) -> DataFr
             shared = batch.column("runs").flatten().to_numpy().view(np.uint64)
             chosen = np.flatnonzero(np.isin(smallest, shared))
             owner = np.searchsorted(bounds, chosen, side="right") - 1
-            rows = pa.array(owner)
+            position = (chosen - bounds[owner]).astype(np.int32)
+            edge = shingles(hashes, first, window)[0][chosen]
+            check = (shingles(mix(hashes), first, window)[0][chosen] >> np.uint64(48)).astype(np.int32)
+            source = _first_equal(edge, check)
+            ids = batch.column("id").take(pa.array(owner))
+            near = pa.array(source, mask=pc.equal(ids, ids.take(pa.array(source))).to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(rows), batch.column("variant").take(rows), pa.array((chosen - bounds[owner]).astype(np.int32)),
-                 pa.array(shingles(hashes, first, window)[0][chosen].view(np.int64)),
-                 pa.array((shingles(mix(hashes), first, window)[0][chosen] >> np.uint64(48)).astype(np.int32))], names=schema.names)
+                [ids, batch.column("variant").take(pa.array(owner)), pa.array(position), pa.array(edge.view(np.int64)),
+                 pa.array(check), ids.take(near), pa.array(position).take(near)], names=schema.names)
 
-    return docs.mapInArrow(edges, schema)
+    return docs.sortWithinPartitions("id", "variant").mapInArrow(edges, schema)
 
 
 def _cut(docs: DataFrame, id_col: str, id_type: T.DataType, window: int) -> DataFrame:

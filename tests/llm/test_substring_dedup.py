@@ -32,6 +32,18 @@ def test_matches_plain_python(spark, odd_texts):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_frequent_passage_over_many_batches(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    rows = [(i, f"a{i} {passage} b{i} {passage if i % 3 else ''}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        got = {r.doc_id: (r.kept, r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == expected(rows, 13)
+
+
 def test_passages_name_their_source(spark):
     words = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(1, "a b " + words), (2, "x " + words + " y"), (None, words), (2, "x " + words + " y")],

@@ -17,6 +17,7 @@ from costline.plans import ledger as L
 from costline.plans import mapping as M
 from costline.plans import quality as Q
 from costline.plans import reports as R
+from costline.plans import reviews as W
 from costline.plans import runs
 from costline.plans import trends as T
 from costline.plans import views as V
@@ -26,6 +27,7 @@ from costline.plans.alerts import centre_alerts as _centre_alerts
 from costline.plans.alerts import service_alerts as _service_alerts
 from costline.plans.model import LedgerModel
 from costline.plans.supplemental import ACTIVITY_COLUMNS, BUDGET_COLUMNS
+from costline.session import cut_lineage, new_run_dir
 from costline.settings import DEFAULT
 from costline.sources.tables import Tables
 
@@ -529,3 +531,33 @@ def trend_drilldown(spark: SparkSession, path: str) -> DataFrame:
 def fx_rate_history_gaps(spark: SparkSession, path: str) -> DataFrame:
     m = model(spark, path)
     return T.fx_rate_history_gaps(_staged(spark, path), m.t.budget_lines, m.rates)
+
+
+# ---- reviews of posted lines, rates and closed months ---------------------------------------------
+
+def service_cost_origins(spark: SparkSession, path: str) -> DataFrame:
+    m = model(spark, path)
+    return A.service_cost_origins(m.phase1, m.phase2, m.service_costs)
+
+
+def mapping_gap_worklist(spark: SparkSession, path: str) -> DataFrame:
+    return W.mapping_gap_worklist(model(spark, path).posting)
+
+
+def reversal_effect(spark: SparkSession, path: str) -> DataFrame:
+    return W.reversal_effect(model(spark, path).posting)
+
+
+def cost_currency_effect(spark: SparkSession, path: str) -> DataFrame:
+    m = model(spark, path)
+    return W.cost_currency_effect(cut_lineage(W.yearly_cost_by_currency(m.posting)), m.rates)
+
+
+def fx_rate_refresh(spark: SparkSession, path: str) -> DataFrame:
+    """Publishes the merged rate table and returns it."""
+    return runs.fx_rate_refresh(spark, Tables(spark, path)).drop("loaded_at")
+
+
+def ledger_period_close(spark: SparkSession, path: str) -> DataFrame:
+    """Closes all past months in a new store; ``runs.close_periods`` continues an existing one."""
+    return runs.close_periods(spark, Tables(spark, path), new_run_dir(spark, name="closed-periods"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costline.functions.numbers import MONEY_SUM, PCT, apply_fraction, money_sum
+from costline.functions.numbers import MONEY_SUM, PCT, apply_fraction, money_sum, ratio
 from costline.operators.lookup import small_side
 
 def zero():
@@ -146,6 +146,25 @@ def service_costs(phase2: DataFrame) -> DataFrame:
         money_sum("total_allocated_cost").alias("total_attributed_cost"))
 
 
+def service_cost_origins(phase1: DataFrame, phase2: DataFrame, services: DataFrame) -> DataFrame:
+    """Each service's monthly cost by the centre where it arose and the operational centre it came through."""
+    direct = phase2.select(F.col("source_occ").alias("origin_centre"), F.col("source_occ").alias("via_centre"),
+                           F.col("destination_psl").alias("service_code"), "period_id",
+                           F.col("direct_allocated_cost").alias("amount"))
+    received = phase1.select(F.col("source_ssc").alias("origin_centre"), F.col("destination_occ").alias("via_centre"),
+                             "period_id", "allocated_indirect_cost")
+    onward = phase2.select(F.col("source_occ").alias("via_centre"), F.col("destination_psl").alias("service_code"),
+                           "period_id", "allocation_pct")
+    shared = received.join(onward, ["via_centre", "period_id"]).select(
+        "origin_centre", "via_centre", "service_code", "period_id",
+        apply_fraction("allocated_indirect_cost", "allocation_pct").alias("amount"))
+    paths = direct.unionByName(shared).where("amount <> 0")
+    totals = services.select("service_code", "period_id", "total_attributed_cost")
+    return paths.join(totals, ["service_code", "period_id"], "left").select(
+        "origin_centre", "via_centre", "service_code", "period_id", "amount",
+        ratio("amount", "total_attributed_cost", 100.0).alias("service_share_pct"))
+
+
 def allocation_leakage(costs: DataFrame, direct: DataFrame, budgets: DataFrame, overhead: DataFrame,
                        services: DataFrame, allocation_rules: DataFrame) -> DataFrame:
     """Per month: cost booked, cost attributed to services, and where the difference went."""

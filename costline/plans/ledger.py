@@ -114,10 +114,15 @@ def staged_ledger(gl: DataFrame, batch_id: int = 1, source_system: str | None =
                          *canonical_select(settings)).select(*STAGED_COLUMNS)
 
 
-def posting_input(gl: DataFrame, ledger_type: str = "AA", settings: Settings = DEFAULT) -> DataFrame:
-    """Latest version of every line of the ledger type, in the shape posting needs (any date, any amount)."""
-    latest = latest_versions(gl.where(is_ledger_type(ledger_type)))
-    return latest.select(
+def posting_input(gl: DataFrame, ledger_type: str = "AA", settings: Settings = DEFAULT, one_version: bool = True,
+                  keep: tuple = ()) -> DataFrame:
+    """Latest version of every line of the ledger type, in the shape posting needs (any date, any amount).
+
+    Without ``one_version`` all given versions stay.  ``keep`` names further columns to carry along.
+    """
+    lines = gl.where(is_ledger_type(ledger_type))
+    return (latest_versions(lines) if one_version else lines).select(
+        *keep,
         "glukid", "gldgj",
         strip_or_empty("glco").alias("company_code"),
         strip_or_empty("glmcu").alias("business_unit"),
@@ -181,6 +186,7 @@ def post_lines(lines: DataFrame, rules: DataFrame, rates: DataFrame, settings: S
         amount_source.alias("amount_source"),
         F.col("fx_rate"),
         round_money(amount_source * F.col("fx_rate")).alias("amount_base"),
+        (F.col("amount") * F.col("sign_multiplier") < 0).alias("is_reversal"),
     )
 
 

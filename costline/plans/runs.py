@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from costline.functions.numbers import MONEY_SUM
 from costline.plans import ledger as L
-from costline.plans.alerts import ALERT_COLUMNS
+from costline.operators.merge import upsert
+from costline.plans.alerts import ALERT_COLUMNS, centre_alerts, service_alerts
 from costline.plans.allocation import validate_allocation_rules
 from costline.plans.mapping import mapping_rule_load
-from costline.plans.fx import fx_rate_load
+from costline.plans.fx import RATE_COLUMNS, RATE_KEY, ecb_rate_load, ecb_rate_rows, ecb_rebase, fx_rate_load
 from costline.plans.model import LedgerModel
-from costline.plans.views import AUDIT_COLUMNS, FACT_COLUMNS, ViewModel, load_audit
+from costline.plans.reviews import CLOSE_COLUMNS, changes_after_close, facts_at_close
+from costline.plans.views import AUDIT_COLUMNS, FACT_COLUMNS, ViewModel, indicators_by_entity, load_audit
+from costline.plans.views import preallocated_centre_indicators, preallocated_service_indicators
 from costline.session import cut_lineage
 from costline.settings import DEFAULT, Settings
-from costline.sources.published import publishing
+from costline.sources.published import publishing, run_log
 from costline.sources.tables import Tables
 
 TOTALS_SCHEMA = "output_name string, rows bigint, control_total decimal(28,4)"
@@ -112,6 +115,63 @@ def full_refresh(spark: SparkSession, tables: Tables, out_root: str | None = Non
     return spark.read.schema(TOTALS_SCHEMA).parquet(os.path.join(folder, "run_totals"))
 
 
+def fx_rate_refresh(spark: SparkSession, tables: Tables, out_root: str | None = None,
+                    settings: Settings = DEFAULT) -> DataFrame:
+    """Merge manual quotes and fetched reference rates, publish the rate table and return it.
+
+    Feed dates without the base currency change no rate; they are published as ``feed_dates_without_base``.
+    """
+    rebased = ecb_rebase(ecb_rate_load(tables.ecb_feeds), settings)
+    fetched = tables.ecb_feeds.agg(F.max("fetched_at")).first()[0]
+    rates = fx_rate_load(tables.fx_quotes, settings=settings)
+    with publishing(spark, "fx_rates", out_root) as folder:
+        _write(upsert(rates, ecb_rate_rows(rebased, fetched).select(*RATE_COLUMNS), RATE_KEY), folder, "fx_rates")
+        _write(rebased.where(F.col("status") != "OK").select("rate_date"), folder, "feed_dates_without_base")
+    return spark.read.schema(rates.schema).parquet(os.path.join(folder, "fx_rates"))
+
+
+def reload_indicators(spark: SparkSession, facts: DataFrame, alert_rules: DataFrame, years,
+                      out_root: str | None = None) -> DataFrame:
+    """Publish indicators and alerts that follow from a fact store in which ``years`` were reloaded."""
+    centres, services = preallocated_centre_indicators(facts), preallocated_service_indicators(facts)
+    with publishing(spark, "reloaded_indicators", out_root) as folder:
+        centres, services = (spark.read.schema(rows.schema).parquet(_write(rows, folder, name)) for name, rows in (
+            ("centre_indicators", centres), ("service_indicators", services)))
+        alerts = centre_alerts(centres, alert_rules).unionByName(service_alerts(services, alert_rules))
+        _write(alerts.select(*ALERT_COLUMNS), folder, "alerts")
+    return indicators_by_entity(centres, services, years)
+
+
+def close_periods(spark: SparkSession, tables: Tables, out_root: str, close_days: int = 10,
+                  settings: Settings = DEFAULT) -> DataFrame:
+    """Freeze the facts of months that have closed and report what changed afterwards.
+
+    Facts that an earlier run under ``out_root`` froze are read back, never written again.  Late lines are
+    published apart from them.  Months that are still open are left out.
+    """
+    facts = cut_lineage(facts_at_close(tables.gl_lines, mapping_rule_load(tables.mapping_rules), fx_rate_load(
+        tables.fx_quotes, settings=settings), close_days, settings))
+    month = F.explode(F.sequence(*[F.lit(f"{p}-01").cast("date") for p in (settings.first_period, settings.last_period)],
+                                 F.expr("interval 1 month")))
+    closed = spark.range(1).select(month.alias("month")).where(
+        F.date_add(F.last_day("month"), close_days) < F.current_date()).select(
+        F.date_format("month", "yyyy-MM").alias("period_id"))
+    earlier = [row["folder"] for row in run_log(spark, out_root).where(
+        "run_name = 'period_close' and status = 'SUCCESS'").select("folder").collect()]
+    newly = closed
+    if earlier:
+        newly = closed.join(spark.read.parquet(*[os.path.join(f, "closed_months") for f in earlier]), "period_id", "left_anti")
+    with publishing(spark, "period_close", out_root) as folder:
+        _write(newly, folder, "closed_months")
+        frozen = facts.where("at_close").select(*CLOSE_COLUMNS)
+        _write(frozen.join(newly, "period_id", "left_semi"), folder, "frozen_facts")
+        frozen = spark.read.schema(frozen.schema).parquet(*[os.path.join(f, "frozen_facts") for f in [*earlier, folder]])
+        current = facts.where("current").join(closed, "period_id", "left_semi")
+        changes = changes_after_close(frozen, current)
+        _write(changes.where("status <> 'FROZEN'"), folder, "late_lines")
+    return changes
+
+
 def ledger_ingestion_run(spark: SparkSession, tables: Tables, date_from="2018-01-01", date_to="2025-12-31",
                          out_root: str | None = None, strict: bool = False, batch_id: int | None = None,
                          settings: Settings = DEFAULT) -> tuple[DataFrame, str]:

@@ -548,5 +548,15 @@ def reload_facts(existing: DataFrame, reload: DataFrame) -> DataFrame:
     return replace_partitions(existing, reload, ["measure_type", "reporting_year"])
 
 
+def indicators_by_entity(centres: DataFrame, services: DataFrame, years) -> DataFrame:
+    """Centre (OCC) and service (PSL) indicators in one list; ``reloaded`` marks the periods of ``years``."""
+    unknown = F.lit(None).cast(MONEY_SUM)
+    rows = centres.select(F.lit("OCC").alias("entity_type"), F.col("centre_code").alias("entity_code"), "period_id",
+                          F.col("total_occ_cost").alias("cost"), unknown.alias("revenue"), unknown.alias("net_position"))
+    rows = rows.union(services.select(F.lit("PSL"), "service_code", "period_id", "total_attributed_cost",
+                                      "actual_revenue", "service_net_position"))
+    return rows.withColumn("reloaded", F.col("period_id").isin(*[f"{year}-ANNUAL" for year in years]))
+
+
 def view_facts(vm: ViewModel) -> DataFrame:
     return vm.facts.select(*FACT_COLUMNS)

@@ -1,8 +1,8 @@
 """Find benchmark questions in documents, also where numbers, names or units were exchanged.
 
-Both sides are turned into templates: numbers, units after numbers, and capitalised words within a
-sentence become typed placeholders.  Windows of template words are joined by hash, and what stands in the
-placeholders must be exchanged consistently.
+Both sides are turned into templates: numbers, units after numbers, capitalised words within a sentence
+and capitalised words that open one become typed placeholders.  Windows of template words are joined by
+hash, and what stands in the placeholders must be exchanged consistently.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ UNITS = ("mm cm m km mg g kg t ml cl l s min h day days week weeks month months
          "second seconds meter meters metre metres mile miles foot feet inch inches pound pounds dollar dollars euro "
          "euros cent cents percent liter liters litre litres gram grams").split()
 
-_NUMBER, _NAME, _UNIT = 1, 2, 3
+# A word that opens a sentence is capitalised in any case, so it may be a name or not.
+_NUMBER, _NAME, _UNIT, _OPENING = 1, 2, 3, 4
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _DIGIT = np.zeros(256, bool)
@@ -49,10 +50,10 @@ def _template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     opens[1:] = stops[starts[1:]] > stops[words.ends[:-1]]
     opens[first[:-1][first[:-1] < len(starts)]] = True
     number = digit[starts]
-    name = ~opens & (capital[starts] | accented[np.minimum(starts + 1, max(len(data) - 1, 0))])
+    capitalised = capital[starts] | accented[np.minimum(starts + 1, max(len(data) - 1, 0))]
     unit = np.zeros(len(starts), bool)
     unit[1:] = number[:-1] & ~opens[1:] & np.isin(meant[1:], _unit_hashes())
-    kinds = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], 0).astype(np.uint64)
+    kinds = np.select([number, unit, capitalised & opens, capitalised], [_NUMBER, _UNIT, _OPENING, _NAME], 0).astype(np.uint64)
     return np.where(kinds > 0, kinds, meant), meant, first
 
 
@@ -60,6 +61,11 @@ def _unit_hashes() -> np.ndarray:
     return find_words(*text_bytes(pa.array([" ".join(UNITS)]))).hashes()
 
 
+def _telling(windows: np.ndarray) -> np.ndarray:
+    """Which windows are not mostly placeholders; opening words do not count, but two plain words are needed."""
+    return ((windows <= _UNIT).sum(axis=1) * 2 <= windows.shape[1]) & ((windows > _OPENING).sum(axis=1) >= 2)
+
+
 def template_windows(docs: DataFrame, id_col: str, text_col: str, width: int,
                      wanted: np.ndarray | None = None) -> DataFrame:
     """``id``, ``window`` (hash), ``position``, ``slots`` (what fills the placeholders) of template windows.
@@ -81,8 +87,8 @@ def template_windows(docs: DataFrame, id_col: str, text_col: str, width: int,
             owner = np.searchsorted(bounds, chosen, side="right") - 1
             place = chosen - bounds[owner]
             span = positions(first[owner] + place, np.full(len(chosen), width)).reshape(-1, width)
-            slot = words[span] <= _UNIT
-            telling = slot.sum(axis=1) * 2 <= width
+            slot = words[span] <= _OPENING
+            telling = _telling(words[span])
             owner, place, slot, span, chosen = (x[telling] for x in (owner, place, slot, span, chosen))
             slots = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(slot.sum(axis=1))]).astype(np.int32)),

@@ -24,3 +24,18 @@ def test_finds_every_passage_in_the_table_and_no_others(spark, sf_mid):
     docs = [(r.doc_id, plain(r.text)) for r in spark.read.parquet(f"{sf_mid}/documents.parquet").collect()]
     want = {i for i, text in docs if any(item in text for _, item in items)}
     assert want and {r.doc_id for r in benchmark_leaks(spark, sf_mid).collect()} == want
+
+
+def leaks(spark, texts, questions):
+    """(text number, question number): exact, of what is found."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.exact for r in find_benchmark_leaks(docs, items).collect()}
+
+
+def test_finds_new_names_at_the_start_of_sentences(spark):
+    # Questions made up for the test.
+    question = "Tom has 3 apples. Ann has 5 apples. Tom eats 2. How many apples are left?"
+    changed = "Bob has 14 apples. Sue has 6 apples. Bob eats 9. How many apples are left?"
+    other = "Bob sold 14 pears. Sue bought a car. How many people were there?"
+    assert leaks(spark, [changed, other], [question]) == {(0, 0): False}

@@ -66,12 +66,60 @@ def _telling(windows: np.ndarray) -> np.ndarray:
     return ((windows <= _UNIT).sum(axis=1) * 2 <= windows.shape[1]) & ((windows > _OPENING).sum(axis=1) >= 2)
 
 
-def template_windows(docs: DataFrame, id_col: str, text_col: str, width: int,
-                     wanted: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``window`` (hash), ``position``, ``slots`` (what fills the placeholders) of template windows.
+def _item_windows(items: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
+    """The windows to look for: ``id``, ``window`` (hash), ``position``, ``slots``, ``size``, ``whole``, ``n_windows``.
 
-    ``wanted`` (sorted) restricts the result to windows with these hashes.  Windows that are mostly
-    placeholders say nothing and are left out.
+    Each telling window is there as it stands, without slots, and as a template if it has placeholders.
+    Items without telling windows are ``whole``: all their windows are there as they stand.  An item of
+    fewer than ``width`` words is one window of its own ``size``.
+    """
+    fields = [("window", T.LongType()), ("position", T.LongType()), ("slots", T.ArrayType(T.LongType())),
+              ("size", T.IntegerType()), ("whole", T.BooleanType()), ("n_windows", T.LongType())]
+    schema = T.StructType([T.StructField("id", items.schema[id_col].dataType), *[T.StructField(*f) for f in fields]])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            words, meant, first = _template(batch.column(text_col))
+            counts = np.diff(first)
+            for size in range(1, width + 1):
+                plain, bounds = shingles(meant, first, size)
+                owner = np.repeat(np.arange(len(counts)), np.diff(bounds))
+                place = np.arange(len(plain)) - bounds[owner]
+                if size < width:
+                    telling = np.zeros(len(plain), bool)
+                    used = counts[owner] == size
+                else:
+                    span = positions(first[owner] + place, np.full(len(plain), size)).reshape(-1, size)
+                    telling = _telling(words[span])
+                    used = telling | (np.bincount(owner[telling], minlength=len(counts)) == 0)[owner]
+                n_windows = np.bincount(owner[used], minlength=len(counts))
+                whole = np.bincount(owner[telling], minlength=len(counts)) == 0
+                chosen = [(plain, np.flatnonzero(used), pa.array([[]] * int(used.sum()), pa.list_(pa.int64())))]
+                if size == width:
+                    slot = words[span] <= _OPENING
+                    at = np.flatnonzero(telling & slot.any(axis=1))
+                    chosen.append((shingles(words, first, size)[0], at, _slots(meant[span[at]], slot[at])))
+                for hashes, at, slots in chosen:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(id_col).take(pa.array(owner[at])), pa.array(hashes[at].view(np.int64)), pa.array(place[at]),
+                         slots, pa.array(np.full(len(at), size, np.int32)), pa.array(whole[owner[at]]),
+                         pa.array(n_windows[owner[at]])], names=schema.names)
+
+    return items.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).mapInArrow(find, schema)
+
+
+def _slots(meant: np.ndarray, slot: np.ndarray) -> pa.Array:
+    """What fills the placeholders of each window."""
+    ends = np.concatenate([[0], np.cumsum(slot.sum(axis=1))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(meant[slot].view(np.int64)))
+
+
+def _document_windows(docs: DataFrame, id_col: str, text_col: str, width: int, sizes: list[int],
+                      wanted: np.ndarray) -> DataFrame:
+    """``id``, ``window``, ``position`` and ``slots`` of the windows whose hashes are in ``wanted`` (sorted).
+
+    Windows of the ``sizes`` are taken as they stand, those of ``width`` also as templates.  One of fewer
+    than ``width`` words is a whole item, so it is reported once a text, at position 0.
     """
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("window", T.LongType()),
                            T.StructField("position", T.LongType()), T.StructField("slots", T.ArrayType(T.LongType()))])
@@ -79,22 +127,25 @@ def template_windows(docs: DataFrame, id_col: str, text_col: str, width: int,
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             words, meant, first = _template(batch.column(text_col))
-            hashes, bounds = shingles(words, first, width)
-            chosen = np.arange(len(hashes))
-            if wanted is not None and len(hashes):
+            for source, size in [(words, width), *[(meant, n) for n in sizes]]:
+                hashes, bounds = shingles(source, first, size)
+                if not len(hashes):
+                    continue
                 at = np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)
                 chosen = np.flatnonzero(wanted[at] == hashes)
-            owner = np.searchsorted(bounds, chosen, side="right") - 1
-            place = chosen - bounds[owner]
-            span = positions(first[owner] + place, np.full(len(chosen), width)).reshape(-1, width)
-            slot = words[span] <= _OPENING
-            telling = _telling(words[span])
-            owner, place, slot, span, chosen = (x[telling] for x in (owner, place, slot, span, chosen))
-            slots = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(slot.sum(axis=1))]).astype(np.int32)),
-                pa.array(meant[span[slot]].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(id_col).take(pa.array(owner)), pa.array(hashes[chosen].view(np.int64)),
-                                              pa.array(place), slots], names=schema.names)
+                owner = np.searchsorted(bounds, chosen, side="right") - 1
+                if size < width:
+                    once = np.unique(np.stack([owner.astype(np.uint64), hashes[chosen]]), axis=1, return_index=True)[1]
+                    chosen, owner = chosen[once], owner[once]
+                place = chosen - bounds[owner]
+                span = positions(first[owner] + place, np.full(len(chosen), size)).reshape(-1, size)
+                slot = source[span] <= _OPENING
+                if source is words:
+                    filled = slot.any(axis=1)
+                    chosen, owner, place, span, slot = (x[filled] for x in (chosen, owner, place, span, slot))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(id_col).take(pa.array(owner)), pa.array(hashes[chosen].view(np.int64)),
+                     pa.array(place if size == width else np.zeros_like(place)), _slots(meant[span], slot)], names=schema.names)
 
     return docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).mapInArrow(find, schema)
 
@@ -104,39 +155,48 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                          min_share: float = 0.5, block_windows: int = 1 << 21) -> DataFrame:
     """Documents that hold a benchmark item: the id column, the item column, ``share`` and ``exact``.
 
-    ``share`` is the part of the item's windows of ``width`` template words found in the document, at
-    places where each exchanged value always replaces the same value; it is at least ``min_share``.
-    ``exact`` says that no value was exchanged.  Items of fewer than ``width`` words and null texts have
-    no windows and are never found.  Repeated rows are found once.  Null ids are reported as null.
+    ``share`` is the part of the item's windows of ``width`` words found in the document, as they stand or
+    with exchanged values; it is at least ``min_share``.  Places where one value was
+    exchanged for several do not count.
+    ``exact`` says that no value was exchanged.  Windows that are mostly placeholders say nothing and do
+    not count; an item that has no others, or fewer than ``width`` words, is found where all its words
+    stand in a row.  Texts without words are never found.  Repeated rows are found once.  Null ids are
+    reported as null.
 
     The benchmark is searched in blocks of ``block_windows`` hashes, so its size does not bound memory.
     """
-    items = stored(template_windows(benchmark, item_col, item_text_col, width).distinct(), "items")
-    sizes = items.groupBy("id").agg(F.count_distinct("position").alias("n_windows"))
+    items = stored(_item_windows(benchmark, item_col, item_text_col, width).distinct(), "items")
+    sizes = [r["size"] for r in items.select("size").distinct().collect()]
     distinct = items.select("window").distinct()
     blocks = -(-distinct.count() // block_windows)
     found = None
     for block in range(max(blocks, 1)):
         part = distinct.where(F.pmod(F.xxhash64("window"), F.lit(max(blocks, 1))) == block).toPandas()["window"]
         wanted = np.sort(part.to_numpy(np.int64).view(np.uint64)) if len(part) else np.zeros(1, np.uint64)
-        hits = template_windows(docs, id_col, text_col, width, wanted)
+        hits = _document_windows(docs, id_col, text_col, width, sizes, wanted)
         found = hits if found is None else found.union(hits)
     pairs = stored(found, "hits").alias("d").join(items.alias("i"), "window").select(
-        F.col("d.id").alias("doc"), F.col("i.id").alias("item"), F.col("i.position").alias("position"),
+        F.col("d.id").alias("doc"), F.col("i.id").alias("item"), "whole", "n_windows", F.col("i.position").alias("position"),
         (F.col("d.position") - F.col("i.position")).alias("shift"),
         F.arrays_zip(F.col("i.slots").alias("theirs"), F.col("d.slots").alias("ours")).alias("slots"))
-    exchanged = F.array_distinct(F.flatten(F.collect_set("slots")))
-    # A place where one value of the item became two different ones is no copy of it.
-    places = pairs.groupBy("doc", "item", "shift").agg(
-        F.collect_set("position").alias("positions"), exchanged.alias("exchanged")).where(
-        F.size("exchanged") == F.size(F.array_distinct(F.col("exchanged.theirs"))))
-    same = F.forall("exchanged", lambda e: e["theirs"] == e["ours"])
+    # Windows as they stand are there without slots, so templates matter only where a value differs.
+    pairs = pairs.where(F.size("slots") == 0).union(pairs.where(F.exists("slots", lambda s: s["theirs"] != s["ours"])))
+    plain = F.size("slots") == 0
+    places = pairs.groupBy("doc", "item", "whole", "n_windows", "shift").agg(
+        F.collect_set(F.when(plain, F.col("position"))).alias("same"),
+        F.collect_set(F.when(~plain, F.struct("position", "slots"))).alias("changed")).where(
+        "not whole or size(same) = n_windows")
+    swaps = F.array_distinct(F.flatten("changed.slots"))
     return (
-        places.groupBy("doc", "item")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("n"), F.min(same).alias("exact"))
-        .join(sizes.withColumnRenamed("id", "item"), "item")
+        places.where(F.size(swaps) == F.size(F.array_distinct(F.transform(swaps, lambda s: s["theirs"]))))
+        .select("doc", "item", "n_windows", "same", F.col("changed.position").alias("exchanged"),
+                F.col("changed.position").alias("kept"))
+        .groupBy("doc", "item")
+        .agg(*[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("same", "exchanged", "kept")],
+             F.max("n_windows").alias("n_windows"))
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col),
-                (F.col("n") / F.col("n_windows")).alias("share"), "exact")
+                (F.size(F.array_union("same", "kept")) / F.col("n_windows")).alias("share"),
+                (F.size(F.array_except("exchanged", "same")) == 0).alias("exact"))
         .where(F.col("share") >= min_share)
     )
 

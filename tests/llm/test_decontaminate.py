@@ -39,3 +39,11 @@ def test_finds_new_names_at_the_start_of_sentences(spark):
     changed = "Bob has 14 apples. Sue has 6 apples. Bob eats 9. How many apples are left?"
     other = "Bob sold 14 pears. Sue bought a car. How many people were there?"
     assert leaks(spark, [changed, other], [question]) == {(0, 0): False}
+
+
+def test_finds_copies_of_items_that_are_short_or_mostly_placeholders(spark):
+    # Questions made up for the test.
+    questions = ["What is 12 + 7 * 3 - 4?", "Compute 17 + 25 - 8 + 3 * 6.", "Who Wrote The Novel War And Peace?", "Define entropy."]
+    texts = [f"Some text before. {q} And some after." for q in questions]
+    others = ["What is 12 + 7 * 3 - 5?", "Who Wrote The Novel War And Piece?", "Define it: entropy."]
+    assert leaks(spark, [*texts, *others], questions) == {(i, i): True for i in range(4)}

@@ -7,11 +7,11 @@ hash, and what stands in the placeholders must be exchanged consistently.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,8 +156,8 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     """Documents that hold a benchmark item: the id column, the item column, ``share`` and ``exact``.
 
     ``share`` is the part of the item's windows of ``width`` words found in the document, as they stand or
-    with exchanged values; it is at least ``min_share``.  Places where one value was
-    exchanged for several do not count.
+    with exchanged values; it is at least ``min_share``.  Where one value was exchanged for several, only
+    windows with its most frequent replacement count, besides those without exchanged values.
     ``exact`` says that no value was exchanged.  Windows that are mostly placeholders say nothing and do
     not count; an item that has no others, or fewer than ``width`` words, is found where all its words
     stand in a row.  Texts without words are never found.  Repeated rows are found once.  Null ids are
@@ -186,11 +186,9 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         F.collect_set(F.when(plain, F.col("position"))).alias("same"),
         F.collect_set(F.when(~plain, F.struct("position", "slots"))).alias("changed")).where(
         "not whole or size(same) = n_windows")
-    swaps = F.array_distinct(F.flatten("changed.slots"))
     return (
-        places.where(F.size(swaps) == F.size(F.array_distinct(F.transform(swaps, lambda s: s["theirs"]))))
-        .select("doc", "item", "n_windows", "same", F.col("changed.position").alias("exchanged"),
-                F.col("changed.position").alias("kept"))
+        places.select("doc", "item", "n_windows", "same", F.col("changed.position").alias("exchanged"),
+                      _consistent("changed").alias("kept"))
         .groupBy("doc", "item")
         .agg(*[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("same", "exchanged", "kept")],
              F.max("n_windows").alias("n_windows"))
@@ -201,6 +199,26 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     )
 
 
+def _consistent(changed: str) -> Column:
+    """Positions of the windows in which every value has its most frequent replacement at this place."""
+    place = lambda w: w["position"]
+    every = F.flatten(F.transform(changed, lambda w: w["slots"]))
+    swaps = F.array_distinct(every)
+    counted = _with(every, lambda all_: F.transform(swaps, lambda s: F.struct(
+        F.size(F.filter(all_, lambda e: e == s)).alias("n"), s["ours"].alias("ours"), s["theirs"].alias("theirs"))))
+    usual = _with(counted, lambda found: F.filter(found, lambda c: ~F.exists(
+        found, lambda o: (o["theirs"] == c["theirs"]) & (o > c))))
+    follows = lambda s, u: (u["theirs"] == s["theirs"]) & (u["ours"] == s["ours"])
+    kept = _with(usual, lambda known: F.filter(changed, lambda w: F.forall(
+        w["slots"], lambda s: F.exists(known, lambda u: follows(s, u)))))
+    clear = F.size(swaps) == F.size(F.array_distinct(F.transform(swaps, lambda s: s["theirs"])))
+    return F.when(clear, F.transform(changed, place)).otherwise(F.transform(kept, place))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return find_benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -4,7 +4,7 @@ from costline.llm.decontaminate import benchmark_leaks, find_benchmark_leaks
 ITEM = "The farmer Anna sold 12 baskets for 3.50 dollars each before Anna walked the long road home to her village."
 
 
-def test_finds_exchanged_values_only_if_consistent(spark, odd_texts):
+def test_finds_exchanged_values(spark, odd_texts):
     changed = ITEM.replace("Anna", "Boris").replace("12", "7").replace("3.50", "1,250")
     mixed = ITEM.replace("Anna", "Boris", 1)
     texts = [f"Intro text here. {ITEM} And more.", f"So {changed.upper().lower()}", f"x\n{changed}", f"Well. {mixed}",
@@ -13,7 +13,7 @@ def test_finds_exchanged_values_only_if_consistent(spark, odd_texts):
     items = spark.createDataFrame([(1, ITEM), (2, None), (3, "too short"), (4, "")], "item_id long, text string")
     for block in (1 << 21, 7):
         got = {(r.doc_id, r.item_id): r.exact for r in find_benchmark_leaks(docs, items, block_windows=block).collect()}
-        assert {k: v for k, v in got.items() if k[0] != 1} == {(0, 1): True, (2, 1): False, (5, 1): True, (6, 1): True}
+        assert {k: v for k, v in got.items() if k[0] != 1} == {(0, 1): True, (2, 1): False, (3, 1): False, (5, 1): True, (6, 1): True}
     assert find_benchmark_leaks(docs.limit(0), items).count() == 0
     assert find_benchmark_leaks(docs, items.limit(0)).count() == 0
 
@@ -47,3 +47,10 @@ def test_finds_copies_of_items_that_are_short_or_mostly_placeholders(spark):
     texts = [f"Some text before. {q} And some after." for q in questions]
     others = ["What is 12 + 7 * 3 - 5?", "Who Wrote The Novel War And Piece?", "Define it: entropy."]
     assert leaks(spark, [*texts, *others], questions) == {(i, i): True for i in range(4)}
+
+
+def test_inconsistent_values_cost_only_their_own_windows(spark):
+    # Questions made up for the test.
+    question = "In the yard Tom has 2 dogs and 2 cats. How many animals live in the yard of the old house?"
+    changed = question.replace("Tom", "Bob").replace("2 dogs", "3 dogs").replace("2 cats", "5 cats")
+    assert leaks(spark, [question, changed], [question]) == {(0, 0): True, (1, 0): False}

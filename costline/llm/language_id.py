@@ -2,10 +2,12 @@
 
 Four kinds of evidence are joined by Bayes' rule: how well the text's letters fit each language, which
 language the document declares, and how languages are spread over its host and its address suffix.
+A text that fits none of them is more likely in an unknown language, or none at all.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,19 +26,30 @@ _BUCKETS = 1 << 15
 _TEXT_WEIGHT = 60
 # Rows that a host's or suffix's prior borrows from the level above it.
 _BORROWED = 20.0
+# The share of texts expected to be in no language of the model.
+_UNKNOWN = 0.01
+# A sequence of an unknown language is as unlikely as one so many standard deviations below a language's mean.
+_BELOW = 2.0
+
+# Languages, the log likelihood of each bucket in each, and that of any sequence if the text is in none.
+Model = tuple[list[str], np.ndarray, np.ndarray]
 
 
 def _buckets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every byte sequence of each text, white space and A-Z levelled, and offsets."""
+    """The bucket of the byte sequence that ends at each byte, white space and A-Z levelled, and offsets.
+
+    The first two bytes of a text end none and have bucket 0.
+    """
     data, offsets = text_bytes(batch.column("text"))
     data = np.where((data >= 65) & (data <= 90), data + 32, np.where(data < 65, 32, data)).astype(np.uint32)
     codes = np.zeros(len(data) + 1, np.uint32)
     codes[2:-1] = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761) >> np.uint32(17)
+    codes[offsets[:-1]] = codes[np.minimum(offsets[:-1] + 1, len(data))] = 0
     return codes, offsets
 
 
-def train(labelled: DataFrame, max_rows: int = 20_000) -> tuple[list[str], np.ndarray]:
-    """Languages and the log likelihood of each bucket in each, from ``text`` and ``language``.
+def train(labelled: DataFrame, max_rows: int = 20_000) -> Model:
+    """The model of the languages in ``language``, from their ``text``.
 
     Counts come from a sample of about ``max_rows`` rows; only they go to the driver.
     """
@@ -60,20 +73,25 @@ def train(labelled: DataFrame, max_rows: int = 20_000) -> tuple[list[str], np.nd
     languages = sorted(counts["language"].unique())
     model = np.full((_BUCKETS, len(languages)), 0.5)
     model[counts["bucket"], counts["language"].map({x: i for i, x in enumerate(languages)})] += counts["n"]
-    return languages, np.log(model / model.sum(axis=0)).astype(np.float32)
+    total, seen = model.sum(axis=0), model - 0.5
+    # How likely the sequences of a text are that was not counted itself.
+    held_out = np.log(np.maximum(seen - 0.5, 0.5) / total)
+    mean = (seen * held_out).sum(axis=0) / seen.sum(axis=0)
+    spread = np.sqrt((seen * (held_out - mean) ** 2).sum(axis=0) / seen.sum(axis=0))
+    return languages, np.log(model / total).astype(np.float32), mean - _BELOW * spread
 
 
-def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], id_col: str = "doc_id",
+def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id",
                        text: Column | str = "text", declared: Column | None = None, host: Column | None = None,
                        suffix: Column | None = None, min_confidence: float = 0.5) -> DataFrame:
     """The id column, ``language``, ``confidence`` (its posterior probability) and ``accepted``.
 
     Evidence that is null or not given counts for nothing.  A row is accepted if its text has letters and
-    ``confidence`` is at least ``min_confidence``.  Null and empty texts are judged by the other evidence
+    ``confidence`` is at least ``min_confidence``; a text that fits no language of the model has little.  Null and empty texts are judged by the other evidence
     and never accepted.  Without any language in the model, nothing is known and nothing accepted.
     Repeated rows are judged each; other columns are not read.
     """
-    languages, weights = model
+    languages, weights, background = model
     given = lambda column: F.lit(None).cast("string") if column is None else column.cast("string")
     text = F.col(text) if isinstance(text, str) else text
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), given(declared).alias("declared"),
@@ -83,22 +101,27 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], id_
                            F.lit(None).cast("double").alias("confidence"), F.lit(False).alias("accepted"))
     names = ["id", "declared", "host", "suffix"]
     schema = T.StructType([*[rows.schema[n] for n in names], T.StructField("letters", T.BooleanType()),
-                           T.StructField("scores", T.ArrayType(T.DoubleType())), T.StructField("best", T.IntegerType())])
+                           T.StructField("scores", T.ArrayType(T.DoubleType())),
+                           T.StructField("unknown", T.DoubleType()), T.StructField("best", T.IntegerType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             codes, offsets = _buckets(batch)
             sums = np.zeros((batch.num_rows, len(languages)))
             for k in range(len(languages)):
-                sums[:, k] = np.add.reduceat(np.append(weights[codes, k], 0), offsets[:-1], dtype=np.float64)
+                sums[:, k] = np.add.reduceat(np.append(weights[codes[:-1], k], 0), offsets[:-1], dtype=np.float64)
             sizes = np.diff(offsets)
-            sums *= (np.minimum(sizes, _TEXT_WEIGHT) / np.maximum(sizes, 1))[:, None]
+            sums /= np.maximum(sizes, 1)[:, None]
+            closest, means = sums.argmax(axis=1), sums.max(axis=1)
+            sums *= np.minimum(sizes, _TEXT_WEIGHT)[:, None]
+            unknown = sums.max(axis=1) + (background[closest] - means) * np.clip(sizes - 2, 0, _TEXT_WEIGHT)
             letters = np.add.reduceat(np.append(text_bytes(batch.column("text"))[0] >= 65, False), offsets[:-1], dtype=np.int64)
             letters = (letters > 0) & (sizes > 0)
-            best = np.where(letters, sums.argmax(axis=1), -1).astype(np.int32)
+            best = np.where(letters & (means >= background[closest]), closest, -1).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * sums.shape[1]),
                                              pa.array(sums.ravel()))
-            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(letters), lists, pa.array(best)],
+            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(letters), lists, pa.array(unknown),
+                                              pa.array(best)],
                                              names=schema.names)
 
     scored = stored(rows.mapInArrow(score, schema), "scores")
@@ -109,17 +132,21 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], id_
     by_suffix = _shares(scored.groupBy("suffix").agg(*counts).crossJoin(F.broadcast(overall)), languages, "suffix")
     by_host = _shares(scored.groupBy("host", "suffix").agg(*counts).join(by_suffix, F.expr("suffix <=> suffix_of")),
                       languages, "host", "suffix")
-    by_declared = scored.where("declared is not null").groupBy("declared").agg(*counts).select(
-        F.col("declared").alias("declared_as"), F.array(*[F.col(c) + 0.5 for c in _names(languages)]).alias("uses"))
+    by_declared = scored.where("declared is not null").groupBy("declared").agg(*counts, F.count("*").alias("n")).select(
+        F.col("declared").alias("declared_as"), "n", F.array(*[F.col(c) + 0.5 for c in _names(languages)]).alias("uses"))
     totals = [F.count(F.when(F.col("best") == i, 1)) + 1.0 for i in range(len(languages))]
-    every = scored.where("declared is not null").agg(F.array(*totals).alias("totals"))
+    every = scored.where("declared is not null").agg(F.array(*totals).alias("totals"), F.count("*").alias("n_declared"))
 
     joined = (scored.join(by_host, F.expr("host <=> host_of and suffix <=> suffix_of"), "left")
               .join(by_declared, F.col("declared") == F.col("declared_as"), "left").crossJoin(F.broadcast(every)))
     logs = [F.col("scores")[i] + F.log(F.col("prior")[i])
             + F.coalesce(F.log(F.col("uses")[i] / F.col("totals")[i]), F.lit(0.0)) for i in range(len(languages))]
-    known = joined.select("id", "letters", F.array(*logs).alias("logs"), F.array_max(F.array(*logs)).alias("top"))
-    total = reduce(lambda a, b: a + b, [F.exp(F.col("logs")[i] - F.col("top")) for i in range(len(languages))])
+    # In an unknown language, any declaration is as frequent as among all documents.
+    unknown = F.col("unknown") + math.log(_UNKNOWN) + F.coalesce(F.log(F.col("n") / F.col("n_declared")), F.lit(0.0))
+    known = joined.select("id", "letters", F.array(*logs).alias("logs"), F.array_max(F.array(*logs)).alias("top"),
+                          unknown.alias("unknown"))
+    total = reduce(lambda a, b: a + b, [F.exp(F.col("logs")[i] - F.col("top")) for i in range(len(languages))],
+                   F.exp(F.col("unknown") - F.col("top")))
     language = F.array(*map(F.lit, languages))[(F.array_position("logs", F.col("top")) - 1).cast("int")]
     return known.select(F.col("id").alias(id_col), language.alias("language"), (1 / total).alias("confidence"),
                         (F.col("letters") & (1 / total >= min_confidence)).alias("accepted"))
@@ -138,7 +165,7 @@ def _shares(counts: DataFrame, languages: list[str], *keys: str) -> DataFrame:
     return counts.select(*[F.col(k).alias(f"{k}_of") for k in keys], prior.alias("prior"))
 
 
-def language_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
+def language_model(docs: DataFrame) -> Model:
     """A model of the languages that ``docs`` are labelled with."""
     return train(docs.select("text", F.col("lang").alias("language")))
 

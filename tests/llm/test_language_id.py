@@ -1,3 +1,6 @@
+import base64
+import random
+
 from pyspark.sql import functions as F
 
 from costline.llm.language_id import document_languages, identify_languages, page_languages, train
@@ -30,6 +33,20 @@ def test_other_evidence_decides_where_text_cannot(spark, odd_texts):
     assert {tuple(r)[1:] for r in identify_languages(docs, nothing).collect()} == {(None, None, False)}
 
 
+def test_rejects_noise_and_languages_without_labels(spark, sf_mid):
+    labelled = spark.read.parquet(f"{sf_mid}/documents.parquet").select("text", F.col("lang").alias("language"))
+    rng = random.Random(3)
+    # Texts made up for the test: random letters, encoded random bytes, Russian, Chinese and Polish.
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)) for _ in range(20)]
+    noise += [base64.b64encode(rng.randbytes(300)).decode(), "Сегодня утром мы пошли на рынок и купили свежий хлеб.",
+              "今天早上我们去市场买了新鲜的面包和牛奶，然后回家做早饭。",
+              "Dzisiaj rano poszliśmy na targ i kupiliśmy świeży chleb, mleko oraz trochę jabłek dla babci."]
+    rows = [(i, t, "en") for i, t in enumerate(noise)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, said string")
+    for declared in (None, F.col("said")):
+        assert identify_languages(docs, train(labelled), declared=declared).where("accepted").count() == 0
+
+
 def test_tables(spark, sf_small):
     pages = page_languages(spark, sf_small).join(spark.read.parquet(f"{sf_small}/pages.parquet"), "page_id")
     declared = F.regexp_extract("html", 'lang="(..)"', 1)

@@ -20,11 +20,21 @@ from costline.llm.packing import pack_documents
 from costline.llm.simhash import near_duplicate_groups
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a ``key`` of their id and text, as ids can be null or repeated; null ids come last."""
+    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keyed documents whose key is not in the only column of ``keys``."""
+    return docs.join(keys.toDF("dropped"), F.expr("key <=> dropped"), "left_anti").drop("key")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those whose language cannot be told."""
-    found = identify_languages(docs, language_model(docs), declared=F.col("lang"), host=F.col("source"))
-    rejected = found.where("not accepted").select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(rejected, F.expr("doc_id <=> rejected_id"), "left_anti")
+    keyed = _keyed(docs)
+    found = identify_languages(keyed, language_model(docs), "key", declared=F.col("lang"), host=F.col("source"))
+    return _without(keyed, found.where("not accepted").select("key"))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,15 +46,20 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    first = near_duplicate_groups(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, F.expr("doc_id <=> first_id"), "left_semi")
+    """Keep one document of every near-duplicate group, with the smallest id."""
+    keyed = _keyed(docs)
+    first = near_duplicate_groups(keyed, "key").where("key <=> component_id").groupBy(F.col("key").alias("first")).agg(
+        F.count("*").alias("copies"))
+    kept = keyed.join(first, F.expr("key <=> first"))
+    # Only repeated rows are grouped, so that most texts are not sorted.
+    repeated = kept.where("copies > 1").groupBy("key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return kept.where("copies = 1").select(docs.columns).union(repeated)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a question of the benchmark."""
-    leaks = find_benchmark_leaks(docs, table(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaked_id"))
-    return docs.join(leaks, F.expr("doc_id <=> leaked_id"), "left_anti")
+    keyed = _keyed(docs)
+    return _without(keyed, find_benchmark_leaks(keyed, table(spark, folder, "benchmark"), "key").select("key"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,3 +19,20 @@ def test_stages_take_odd_rows(spark, odd_texts, sf_small):
     for some in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, some, sf_small).count() >= 0
+
+
+def test_decisions_hold_for_rows_not_ids(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").where("n_chars > 500")
+    clean = docs.orderBy("doc_id").limit(2).collect()
+    leaked = spark.read.parquet(f"{sf_small}/benchmark.parquet").first().text
+    # Rows made up for the test: clean ones without an id or with a repeated one, beside rows to be dropped.
+    rows = [(None, clean[0].text), (None, clean[0].text), (7, clean[1].text), (7, clean[1].text), (None, None), (7, "123"), (None, leaked)]
+    odd = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], docs.schema)
+    texts = lambda frame: sorted(r.text or "" for r in frame.collect())
+    stages = dict(corpus_pipeline.STAGES)
+    model = docs.where("doc_id is not null").union(odd)
+    known = stages["language ID"](spark, model, sf_small).where("doc_id is null or doc_id = 7 and source = 's'")
+    assert texts(known) == sorted([clean[0].text] * 2 + [clean[1].text] * 2 + [leaked])
+    assert texts(stages["near-duplicates"](spark, odd.where("text is not null"), sf_small)) == sorted(
+        [clean[0].text, clean[1].text, "123", leaked])
+    assert leaked not in texts(left := stages["benchmark decontamination"](spark, odd, sf_small)) and left.count() == 6

@@ -31,6 +31,12 @@ def date_to_cyyddd_col(c) -> Column:
     return (F.year(d) - 1900) * 1000 + F.dayofyear(d)
 
 
+def valid_cyyddd_to_date(c) -> Column:
+    """Decode CYYDDD like ``cyyddd_to_date``; NULL also when the year has no such day."""
+    decoded = cyyddd_to_date(c)
+    return F.when(date_to_cyyddd_col(decoded) == col_of(c), decoded)
+
+
 def period_id(c) -> Column:
     """Monthly period key ``yyyy-MM``."""
     return F.date_format(col_of(c), "yyyy-MM")

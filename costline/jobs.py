@@ -14,6 +14,7 @@ from costline.plans import allocation as A
 from costline.plans import fx as X
 from costline.plans import indicators as K
 from costline.plans import ledger as L
+from costline.plans import loads
 from costline.plans import mapping as M
 from costline.plans import quality as Q
 from costline.plans import reports as R
@@ -98,6 +99,11 @@ def ledger_posting(spark: SparkSession, path: str) -> DataFrame:
     return model(spark, path).posting.select(*L.POSTING_COLUMNS)
 
 
+def ledger_load_history(spark: SparkSession, path: str) -> DataFrame:
+    m = model(spark, path)
+    return loads.load_history(loads.fact_store(spark, new_run_dir(spark, name="facts")), m.t.gl_lines, m.rules, m.rates)
+
+
 def ledger_rejects(spark: SparkSession, path: str) -> DataFrame:
     return L.ledger_rejects(model(spark, path).posting)
 

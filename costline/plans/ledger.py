@@ -159,7 +159,12 @@ def post_lines(lines: DataFrame, rules: DataFrame, rates: DataFrame, settings: S
     amount and source_currency.  Output keeps those and adds the posting columns.
     """
     resolved = resolve_targets(lines, rules, "transaction_date", settings)
-    fx = with_base_rate(resolved, rates, "source_currency", "transaction_date", "fx", settings)
+    return route_lines(with_base_rate(resolved, rates, "source_currency", "transaction_date", "fx", settings),
+                       lines.columns, settings)
+
+
+def route_lines(priced: DataFrame, keep: list, settings: Settings = DEFAULT) -> DataFrame:
+    """Route lines that have rule targets and ``fx_rate``; returns the columns in ``keep`` and the posting columns."""
     mapped = F.col("account_line_no").isNotNull()
     nature = F.col("target_nature")
     amount_source = F.abs(F.col("amount") * F.col("sign_multiplier")).cast(MONEY)
@@ -174,8 +179,8 @@ def post_lines(lines: DataFrame, rules: DataFrame, rates: DataFrame, settings: S
               .when((nature == "REVENUE") & service.isNull(), "UNMAPPED_SERVICE")
               .when(~nature.isin("COST", "REVENUE"), "UNMAPPED_ACCOUNT"))
     outcome = F.when(reason.isNotNull(), "REJECTED").when(nature == "COST", "ACTUAL").otherwise("REVENUE")
-    return fx.select(
-        *lines.columns,
+    return priced.select(
+        *keep,
         F.col("glukid").cast("string").alias("source_row_id"),
         outcome.alias("outcome"),
         reason.alias("reason"),

@@ -23,6 +23,11 @@ TABLE_NAMES = (
     "cost_objects",
     "alert_rules",
     "view_labels",
+    "gl_inventory",
+    "extract_files",
+    "late_rates",
+    "mutual_rules",
+    "centre_tree",
 )
 
 

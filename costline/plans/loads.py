@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,29 +36,53 @@ def posted_versions(gl: DataFrame, rules: DataFrame, rates: DataFrame, settings:
     return posted.select("glukid", "glupmj", F.when(F.col("usable") & F.col("reason").isNull(), fact).alias("fact"))
 
 
-def apply_loads(store: BucketStore, gl: DataFrame, rules: DataFrame, rates: DataFrame,
-                settings: Settings = DEFAULT) -> DataFrame:
-    """Merge the loads of ``gl`` that the store does not hold yet, in the order of their stamps.
+@dataclass
+class Merge:
+    """New versions of lines against the stored facts: ``steps`` holds each version's ``fact`` and the ``earlier`` one."""
 
-    All loads are merged in one pass: a line's versions are compared with each other and the first with the stored
-    fact.  Returns one row per new load.  Loads up to the last one applied are skipped, so a repeated load changes
-    nothing.  Only buckets with new versions are read and written.
+    steps: DataFrame
+    touched: set
+    mark: int
+
+    def finish(self, store: BucketStore) -> None:
+        """Store the facts as they are after the last version."""
+        store.replace(self.steps.where("is_last and fact is not null").select("glukid", "fact.*"), self.touched, self.mark)
+
+
+def prepare_merge(store: BucketStore, gl: DataFrame, rules: DataFrame, rates: DataFrame,
+                  settings: Settings = DEFAULT) -> Merge | None:
+    """Compare the loads of ``gl`` that the store does not hold yet with its facts; None when there are none.
+
+    Only buckets with new versions are read.
     """
     applied = store.mark()
     fresh = gl if applied is None else gl.where(F.col("glupmj") > applied)
     versions = cut_lineage(store.with_bucket(posted_versions(fresh, rules, rates, settings)))
-    touched = {r["bucket"] for r in versions.select("bucket").distinct().collect()}
-    if not touched:
-        return store.spark.createDataFrame([], HISTORY_SCHEMA)
+    found = versions.groupBy("bucket").agg(F.max("glupmj").alias("newest")).collect()
+    if not found:
+        return None
+    touched = {r["bucket"] for r in found}
     before = store.read(touched).select("glukid", F.lit(None).cast("int").alias("glupmj"), F.struct(*_FACT).alias("fact"))
-    total = store.read().agg(F.coalesce(F.sum("amount_base"), F.lit(0))).first()[0]
     by_line = Window.partitionBy("glukid").orderBy(F.col("glupmj").asc_nulls_first())
     steps = before.unionByName(versions.drop("bucket")).withColumns({
         "earlier": F.lag("fact").over(by_line), "is_last": F.lead(F.lit(1)).over(by_line).isNull()})
-    steps = cut_lineage(steps)
-    newest = versions.agg(F.max("glupmj")).first()[0]
-    history = cut_lineage(_history(steps.where("glupmj is not null"), total))
-    store.replace(steps.where("is_last and fact is not null").select("glukid", "fact.*"), touched, newest)
+    return Merge(cut_lineage(steps), touched, max(r["newest"] for r in found))
+
+
+def apply_loads(store: BucketStore, gl: DataFrame, rules: DataFrame, rates: DataFrame,
+                settings: Settings = DEFAULT) -> DataFrame:
+    """Merge the loads of ``gl`` that the store does not hold yet, in the order of their stamps.
+
+    All loads are merged in one pass: a line's versions are compared with each other and the first with the stored
+    fact.  Returns one row per new load.  Loads up to the last one applied are skipped, so a repeated load changes
+    nothing.
+    """
+    merge = prepare_merge(store, gl, rules, rates, settings)
+    if merge is None:
+        return store.spark.createDataFrame([], HISTORY_SCHEMA)
+    total = store.read().agg(F.coalesce(F.sum("amount_base"), F.lit(0))).first()[0]
+    history = cut_lineage(_history(merge.steps.where("glupmj is not null"), total))
+    merge.finish(store)
     return history
 
 

@@ -12,6 +12,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from costline.session import new_run_dir
 
@@ -21,14 +22,16 @@ COMMIT_SCHEMA = "number bigint, bucket int, folder string, mark bigint"
 class BucketStore:
     """A table under ``root``; ``key`` names the column that deals rows to ``buckets`` buckets.
 
-    One writer at a time.  ``buckets`` must stay the same for all uses of one ``root``.
+    Without ``buckets`` each value of the key, which is then an integer, is a bucket of its own.  One writer at a
+    time.  ``buckets`` must stay the same for all uses of one ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType, key: str, buckets: int | None = 64):
         self.spark, self.root, self.schema, self.key, self.buckets = spark, root, schema, key, buckets
 
     def with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)) if self.buckets else F.col(self.key)
+        return rows.withColumn("bucket", bucket.cast("int"))
 
     def _commits(self) -> list:
         """The latest record of each bucket, of which there are as many as buckets at most."""
@@ -59,8 +62,7 @@ class BucketStore:
         """
         folder = new_run_dir(self.spark, self.root, "data")
         self.with_bucket(rows).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(folder)
-        filled = {r["bucket"] for r in self.spark.read.schema(f"{self.schema}, bucket int").parquet(folder)
-                  .select("bucket").distinct().collect()}
+        filled = {r["bucket"] for r in self.spark.read.schema("bucket int").parquet(folder).distinct().collect()}
         number = max((c["number"] for c in self._commits()), default=0) + 1
         records = [(number, b, folder if b in filled else None, mark) for b in sorted(touched)]
         # A single file appears at once or not at all.

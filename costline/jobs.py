@@ -14,8 +14,10 @@ from costline.plans import allocation as A
 from costline.plans import fx as X
 from costline.plans import indicators as K
 from costline.plans import ledger as L
-from costline.plans import loads
+from costline.plans import ledger_checks as C
+from costline.plans import loads, profiles, rule_usage
 from costline.plans import mapping as M
+from costline.plans import organisation as O
 from costline.plans import quality as Q
 from costline.plans import reports as R
 from costline.plans import reviews as W
@@ -30,6 +32,7 @@ from costline.plans.model import LedgerModel
 from costline.plans.supplemental import ACTIVITY_COLUMNS, BUDGET_COLUMNS
 from costline.session import cut_lineage, new_run_dir
 from costline.settings import DEFAULT
+from costline.sources.extract_files import load_extract_files
 from costline.sources.tables import Tables
 
 
@@ -104,6 +107,23 @@ def ledger_load_history(spark: SparkSession, path: str) -> DataFrame:
     return loads.load_history(loads.fact_store(spark, new_run_dir(spark, name="facts")), m.t.gl_lines, m.rules, m.rates)
 
 
+def ledger_load_profile(spark: SparkSession, path: str) -> DataFrame:
+    return profiles.ledger_load_profile(spark, Tables(spark, path).gl_lines, new_run_dir(spark, name="load-profiles"))
+
+
+def double_postings(spark: SparkSession, path: str) -> DataFrame:
+    return C.double_postings(_staged(spark, path))
+
+
+def ledger_source_diff(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return C.ledger_source_diff(t.gl_lines, t.gl_inventory)
+
+
+def mapping_rule_usage(spark: SparkSession, path: str) -> DataFrame:
+    return rule_usage.mapping_rule_usage(_staged(spark, path), Tables(spark, path).mapping_rules)
+
+
 def ledger_rejects(spark: SparkSession, path: str) -> DataFrame:
     return L.ledger_rejects(model(spark, path).posting)
 
@@ -170,6 +190,16 @@ def allocation_leakage(spark: SparkSession, path: str) -> DataFrame:
                                 m.t.allocation_rules)
 
 
+def org_cost_rollup(spark: SparkSession, path: str) -> DataFrame:
+    m = model(spark, path)
+    return O.org_cost_rollup(m.posted_totals, m.t.centre_tree)
+
+
+def reciprocal_allocation(spark: SparkSession, path: str) -> DataFrame:
+    m = model(spark, path)
+    return O.reciprocal_allocation(m.ssc, m.t.allocation_rules, m.t.mutual_rules)
+
+
 def centre_indicators(spark: SparkSession, path: str) -> DataFrame:
     return model(spark, path).centre_indicators
 
@@ -226,6 +256,10 @@ def parse_view_rows(spark: SparkSession, path: str) -> DataFrame:
     return V.parse_view_rows(Tables(spark, path).view_rows, "COUT_PAR_FCC").select(*V.PARSED_COLUMNS)
 
 
+def extract_file_load(spark: SparkSession, path: str) -> DataFrame:
+    return load_extract_files(spark, Tables(spark, path).extract_files)
+
+
 def extract_view(spark: SparkSession, path: str) -> DataFrame:
     return V.extract_view(Tables(spark, path).view_rows, "RECETTE_PF", 2020, 2022, {"categorie": "Terminaux"}, 1)
 

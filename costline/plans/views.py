@@ -105,14 +105,17 @@ def parse_view_rows(view_rows: DataFrame, centre_source: str = "COUT_PAR_FCC",
     """Landed extract rows of the four chosen views in canonical columns, years and amounts parsed."""
     measure = _measure_of(centre_source)
     rows = view_rows.withColumn("measure_type", measure).where(F.col("measure_type").isNotNull())
-    return rows.select(
-        "measure_type",
-        F.col("extract_id").cast("bigint").alias("extract_id"),
+    return rows.select("measure_type", F.col("extract_id").cast("bigint").alias("extract_id"), *parsed_fields(settings))
+
+
+def parsed_fields(settings: Settings = DEFAULT) -> list:
+    """The canonical columns of extract rows, from their source columns."""
+    return [
         parse_year("annee").alias("reporting_year"),
         *[strip_or_empty(src).alias(dst) for src, dst in CANONICAL_OF_SOURCE.items()],
         parse_decimal("montant", MONEY).alias("amount_source"),
         currency_code("devise", settings.view_default_currency).alias("source_currency"),
-    )
+    ]
 
 
 def extract_view(view_rows: DataFrame, view: str = "RECETTE_PF", year_from: int = 2020, year_to: int = 2022,

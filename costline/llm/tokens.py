@@ -70,11 +70,14 @@ class _Pieces(dict):
         super().__init__()
         self._tokenizer, self._max = tokenizer, max_pieces
         self._marks: dict[str, bytes] = {}
+        normalizer = tokenizer.normalizer
+        self._normal = normalizer.normalize_str if normalizer else str
         self.drops_space = _ids(tokenizer, " a \n\n b\n") == _ids(tokenizer, "a b")
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(string.punctuation)
-        if word != piece and word[-1:].isalpha():
+        # Some letters are normalised to a letter and an accent, which joins the marks that follow.
+        if word != piece and word[-1:].isalpha() and self._normal(word[-1])[-1:].isalpha():
             marks = piece[len(word):]
             tail = self._marks.get(marks) or self._marks.setdefault(marks, _ids(self._tokenizer, marks))
             return self[word] + tail

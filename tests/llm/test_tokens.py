@@ -21,6 +21,18 @@ def test_remembered_pieces_equal_whole_text_encoding(tokenizer_dir, spark, sf_sm
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_letters_that_normalise_to_accents(tokenizer_dir, name):
+    path = os.path.join(tokenizer_dir, name)
+    plain, encoder = Tokenizer.from_file(path), TextEncoder(path)
+    texts = ["TÜRKİYE CUMHURİYETİ.", "হয়, এবং", "हक़.", "ক্ষয়। হয়,"]
+    rng = np.random.default_rng(4)
+    letters = list("aEİıßŉǰΐřẖẗ҃é" "য়ড়ঢ়क़ख़ग़ड़שׁנּﬁŀĳ가각ำຳ한ᄀ１①½ªºₐ") + ["\u09df", "\u0958", "\u0301", "\u0307", "\u09bc", "\u0e33"]
+    texts += ["".join(rng.choice([*letters, *" .,!?)(-'\"।"], rng.integers(1, 30))) for _ in range(5000)]
+    wrong = [t for t in texts if np.frombuffer(encoder.encode(t), "<u4").tolist() != plain.encode(t, add_special_tokens=False).ids]
+    assert not wrong, (len(wrong), wrong[:5])
+
+
 @pytest.mark.parametrize("values", [[], [0], [255, 256, 65535, 65536, 2**32 - 1], None])
 def test_codes_give_any_token(values):
     rng = np.random.default_rng(1)

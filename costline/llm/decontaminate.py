@@ -152,13 +152,14 @@ def _document_windows(docs: DataFrame, id_col: str, text_col: str, width: int, s
 
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text", width: int = 5,
-                         min_share: float = 0.5, block_windows: int = 1 << 21) -> DataFrame:
-    """Documents that hold a benchmark item: the id column, the item column, ``share`` and ``exact``.
+                         min_share: float = 0.5, block_windows: int = 1 << 21, short_words: int = 4) -> DataFrame:
+    """Documents that hold a benchmark item: the id column, the item column, ``share``, ``exact`` and ``short``.
 
     ``share`` is the part of the item's windows of ``width`` words found in the document, as they stand or
     with exchanged values; it is at least ``min_share``.  Where one value was exchanged for several, only
     windows with its most frequent replacement count, besides those without exchanged values.
-    ``exact`` says that no value was exchanged.  Windows that are mostly placeholders say nothing and do
+    ``exact`` says that no value was exchanged.  ``short`` marks items of fewer than ``short_words`` words: ordinary
+    texts hold answers such as "yes" too, so these are no sign of a leak.  Windows that are mostly placeholders say nothing and do
     not count; an item that has no others, or fewer than ``width`` words, is found where all its words
     stand in a row.  Texts without words are never found.  Repeated rows are found once.  Null ids are
     reported as null.
@@ -176,25 +177,26 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
         hits = _document_windows(docs, id_col, text_col, width, sizes, wanted)
         found = hits if found is None else found.union(hits)
     pairs = stored(found, "hits").alias("d").join(items.alias("i"), "window").select(
-        F.col("d.id").alias("doc"), F.col("i.id").alias("item"), "whole", "n_windows", F.col("i.position").alias("position"),
+        F.col("d.id").alias("doc"), F.col("i.id").alias("item"), "whole", "n_windows", "size", F.col("i.position").alias("position"),
         (F.col("d.position") - F.col("i.position")).alias("shift"),
         F.arrays_zip(F.col("i.slots").alias("theirs"), F.col("d.slots").alias("ours")).alias("slots"))
     # Windows as they stand are there without slots, so templates matter only where a value differs.
     pairs = pairs.where(F.size("slots") == 0).union(pairs.where(F.exists("slots", lambda s: s["theirs"] != s["ours"])))
     plain = F.size("slots") == 0
-    places = pairs.groupBy("doc", "item", "whole", "n_windows", "shift").agg(
+    places = pairs.groupBy("doc", "item", "whole", "n_windows", "size", "shift").agg(
         F.collect_set(F.when(plain, F.col("position"))).alias("same"),
         F.collect_set(F.when(~plain, F.struct("position", "slots"))).alias("changed")).where(
         "not whole or size(same) = n_windows")
     return (
-        places.select("doc", "item", "n_windows", "same", F.col("changed.position").alias("exchanged"),
+        places.select("doc", "item", "n_windows", "size", "same", F.col("changed.position").alias("exchanged"),
                       _consistent("changed").alias("kept"))
         .groupBy("doc", "item")
         .agg(*[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("same", "exchanged", "kept")],
-             F.max("n_windows").alias("n_windows"))
+             F.max("n_windows").alias("n_windows"), F.max("size").alias("size"))
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col),
                 (F.size(F.array_union("same", "kept")) / F.col("n_windows")).alias("share"),
-                (F.size(F.array_except("exchanged", "same")) == 0).alias("exact"))
+                (F.size(F.array_except("exchanged", "same")) == 0).alias("exact"),
+                (F.col("size") < min(short_words, width)).alias("short"))
         .where(F.col("share") >= min_share)
     )
 
@@ -219,6 +221,8 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
 
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents hold which benchmark items."""
-    return find_benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    """Which documents hold which benchmark items, except items too short to tell."""
+    found = find_benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.where("not short").drop("short")

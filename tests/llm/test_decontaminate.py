@@ -54,3 +54,10 @@ def test_inconsistent_values_cost_only_their_own_windows(spark):
     question = "In the yard Tom has 2 dogs and 2 cats. How many animals live in the yard of the old house?"
     changed = question.replace("Tom", "Bob").replace("2 dogs", "3 dogs").replace("2 cats", "5 cats")
     assert leaks(spark, [question, changed], [question]) == {(0, 0): True, (1, 0): False}
+
+
+def test_few_words_are_told_apart_from_leaks(spark):
+    docs = spark.createDataFrame([(1, "Oh yes we do like the sea"), (2, "Paris in May"), (3, "We say: how tall is it? Very.")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "yes"), (2, "Paris"), (3, "How tall is it?")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.short for r in find_benchmark_leaks(docs, items).collect()}
+    assert got == {(1, 1): True, (2, 2): True, (3, 3): False}

@@ -57,9 +57,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a question of the benchmark."""
+    """Drop documents that hold a question of the benchmark, unless it is only a few words long."""
     keyed = _keyed(docs)
-    return _without(keyed, find_benchmark_leaks(keyed, table(spark, folder, "benchmark"), "key").select("key"))
+    leaks = find_benchmark_leaks(keyed, table(spark, folder, "benchmark"), "key")
+    return _without(keyed, leaks.where("not short").select("key"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -129,8 +129,9 @@ def ledger_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ledger_ingestion(spark: SparkSession, path: str) -> DataFrame:
-    m = model(spark, path)
-    return L.ledger_ingestion(m.t.gl_lines, m.rules, m.rates, "2018-01-01", "2025-12-31")
+    """Runs the whole ledger load into a new run folder and returns its lines as they were stored."""
+    _, folder = runs.ledger_ingestion_run(spark, Tables(spark, path), "2018-01-01", "2025-12-31")
+    return runs.loaded_lines(spark, folder)
 
 
 def budget_ingestion(spark: SparkSession, path: str) -> DataFrame:
@@ -512,31 +513,26 @@ def revenue_totals(spark: SparkSession, path: str, year: int = 2024) -> DataFram
 
 def recent_activity(spark: SparkSession, path: str) -> DataFrame:
     m = model(spark, path)
-    t = m.t
-    ing = L.ledger_ingestion(t.gl_lines, m.rules, m.rates)
-    stamp = L.update_stamp(t.gl_lines)
-    ledger_batch = ing.agg(F.count_if(F.col("outcome") != "REJECTED").alias("rows_loaded"),
-                           F.count_if(F.col("outcome") == "REJECTED").alias("rows_rejected")).select(
-        F.lit("ledger").alias("source"), F.lit(DEFAULT.ledger_source_system).alias("reference"),
-        F.lit(None).cast("timestamp").alias("at"), "rows_loaded", "rows_rejected")
-    budget_batch = m.budgets.agg(F.count_if(F.col("outcome") != "REJECTED").alias("rows_loaded"),
-                                 F.count_if(F.col("outcome") == "REJECTED").alias("rows_rejected")).select(
-        F.lit("budget").alias("source"), F.lit("budget_lines").alias("reference"),
-        F.lit(None).cast("timestamp").alias("at"), "rows_loaded", "rows_rejected")
-    activity_batch = m.activity.agg(F.count_if(F.col("outcome") != "REJECTED").alias("rows_loaded"),
-                                    F.count_if(F.col("outcome") == "REJECTED").alias("rows_rejected")).select(
-        F.lit("activity").alias("source"), F.lit("activity_lines").alias("reference"),
-        F.lit(None).cast("timestamp").alias("at"), "rows_loaded", "rows_rejected")
+    unknown = F.lit(None).cast("timestamp").alias("at")
+
+    def batch(source: str, reference: str, rows: DataFrame) -> DataFrame:
+        rejected = F.count_if(F.col("outcome") == "REJECTED")
+        counts = rows.agg((F.count("*") - rejected).alias("rows_loaded"), rejected.alias("rows_rejected"))
+        status = F.when(F.col("rows_rejected") == 0, "SUCCESS").otherwise("PARTIAL_SUCCESS")
+        return counts.select(F.lit(source).alias("source"), F.lit(reference).alias("reference"), unknown, "*", status.alias("status"))
+
+    # A few short columns of the posted ledger, so that it is read once for the counts and the issues.
+    stamps = ("glupmj", "glupmt")
+    ledger = cut_lineage(L.ledger_ingestion(m.t.gl_lines, m.rules, m.rates, keep=stamps).select(
+        "source_row_id", "outcome", "reason", L.updated_at().alias("at")))
     audit = V.load_audit(view_model(spark, path)).select(
-        F.lit("extract").alias("source"), F.col("measure_type").alias("reference"),
-        F.lit(None).cast("timestamp").alias("at"), "rows_loaded", "rows_rejected", "status")
-    status = F.when(F.col("rows_rejected") == 0, "SUCCESS").otherwise("PARTIAL_SUCCESS")
-    batches = ledger_batch.unionByName(budget_batch).unionByName(activity_batch).withColumn(
-        "status", status).unionByName(audit)
-    ledger_issues = L.ledger_rejects(m.posting).join(stamp, "source_row_id").select(
-        F.lit("ledger").alias("source"), F.col("source_row_id").alias("reference"), F.col("updated_at").alias("at"),
-        "issue_type", "severity")
-    return R.recent_activity(batches, ledger_issues)
+        F.lit("extract").alias("source"), F.col("measure_type").alias("reference"), unknown, "rows_loaded", "rows_rejected", "status")
+    batches = (batch("ledger", DEFAULT.ledger_source_system, ledger).union(batch("budget", "budget_lines", m.budgets))
+               .union(batch("activity", "activity_lines", m.activity)).union(audit))
+    issues = ledger.where("outcome = 'REJECTED'").select(
+        F.lit("ledger").alias("source"), F.col("source_row_id").alias("reference"), "at", F.col("reason").alias("issue_type"),
+        F.lit("ERROR").alias("severity"))
+    return R.recent_activity(batches, issues)
 
 
 # ---- report views and developments ---------------------------------------------------------------

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costline.functions.dates import cyyddd_to_date, date_to_cyyddd, is_configured_period, period_id, to_date_value
+from costline.functions.dates import valid_cyyddd_to_date
 from costline.functions.numbers import MONEY, round_money
 from costline.functions.text import currency_code, strip, strip_or_empty
 from costline.operators import rules as R
@@ -230,37 +231,29 @@ def ledger_fact_upsert(existing_facts: DataFrame, batch_facts: DataFrame) -> Dat
 
 
 def ledger_ingestion(gl: DataFrame, rules: DataFrame, rates: DataFrame, date_from="2018-01-01",
-                     date_to="2025-12-31", settings: Settings = DEFAULT) -> DataFrame:
+                     date_to="2025-12-31", settings: Settings = DEFAULT, keep: tuple = ()) -> DataFrame:
     """Outcome of every staged line of a batch: posted, rejected by posting, or invalid (date or amount).
 
     Lines are staged (latest version per id), then those dated in the range are posted and those
-    without a usable date are kept as INVALID_DATE rejects.
+    without a usable date are kept as INVALID_DATE rejects.  Invalid lines go through posting with the others, so the
+    ledger is read once; they keep no targets.  ``keep`` names further ledger columns to carry along.
     """
-    lo = to_date_value(date_from)
-    hi = to_date_value(date_to)
-    lines = posting_input(gl, settings.ledger_type, settings)
-    in_range = lines.where((F.col("gldgj") > 0) & (F.col("transaction_date") >= F.lit(lo))
-                           & (F.col("transaction_date") <= F.lit(hi)))
-    postable = in_range.where(F.col("amount").isNotNull()).drop("gldgj")
-    posted = post_lines(postable, rules, rates, settings).select(*INGESTION_COLUMNS)
-    invalid = (lines.where((F.col("gldgj") <= 0) | F.col("gldgj").isNull())
-               .withColumn("reason", F.lit("INVALID_DATE"))
-               .unionByName(in_range.where(F.col("amount").isNull()).withColumn("reason", F.lit("INVALID_AMOUNT"))))
-    rejected = invalid.select(
-        F.col("glukid").cast("string").alias("source_row_id"), F.lit("REJECTED").alias("outcome"), "reason",
-        F.lit(None).cast("string").alias("period_id"), F.lit(None).cast("string").alias("category_code"),
-        F.lit(None).cast("string").alias("centre_code"), F.lit(None).cast("string").alias("service_code"),
-        F.lit(None).cast(MONEY).alias("amount_base"))
-    return posted.unionByName(rejected)
+    dated = F.coalesce(F.col("gldgj") > 0, F.lit(False))
+    in_range = F.col("transaction_date").between(F.lit(to_date_value(date_from)), F.lit(to_date_value(date_to)))
+    invalid = F.when(~dated, "INVALID_DATE").when(F.col("amount").isNull(), "INVALID_AMOUNT")
+    lines = posting_input(gl, settings.ledger_type, settings, keep=keep).where(~dated | in_range)
+    posted = post_lines(lines.withColumn("invalid", invalid).drop("gldgj"), rules, rates, settings)
+    valid = F.col("invalid").isNull()
+    outcome = F.when(valid, F.col("outcome")).otherwise("REJECTED").alias("outcome")
+    return posted.select(*keep, "source_row_id", outcome, F.coalesce("invalid", "reason").alias("reason"),
+                         *[F.when(valid, F.col(c)).alias(c) for c in INGESTION_COLUMNS[3:]])
 
 
 def default_batch_id() -> int:
     return int(dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S"))
 
 
-def update_stamp(gl: DataFrame) -> DataFrame:
-    """Last update time of each line id (CYYDDD date plus HHMMSS time), for activity reports."""
-    t = F.lpad(F.col("glupmt").cast("string"), 6, "0")
-    at = F.to_timestamp(F.concat(F.date_format(cyyddd_to_date("glupmj"), "yyyy-MM-dd"), F.lit(" "), t),
-                        "yyyy-MM-dd HHmmss")
-    return gl.groupBy(F.col("glukid").cast("string").alias("source_row_id")).agg(F.max(at).alias("updated_at"))
+def updated_at() -> Column:
+    """When a ledger row was last updated: its CYYDDD date and HHMMSS time, NULL when they form none."""
+    stamp = F.concat(F.date_format(valid_cyyddd_to_date("glupmj"), "yyyy-MM-dd"), F.lpad(F.col("glupmt").cast("string"), 6, "0"))
+    return F.try_to_timestamp(stamp, F.lit("yyyy-MM-ddHHmmss"))

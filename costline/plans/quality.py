@@ -7,10 +7,10 @@ All checks are aggregates or anti-joins against small dimension tables.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costline.functions.text import non_blank
@@ -70,11 +70,13 @@ def integrity_check(model: LedgerModel) -> DataFrame:
             t.alert_rules.where(~F.col("severity").isin(*KNOWN_SEVERITIES)), None),
         "cost_objects_bad_class": lambda: (bad_classes(), None),
     }
-    return reduce(DataFrame.union, [_checked(t.spark, name, build) for name, build in checks.items()])
+    return t.spark.createDataFrame([_checked(name, build) for name, build in checks.items()],
+                                   "check_name string, violations bigint, passes boolean")
 
 
-def _checked(spark: SparkSession, name: str, build: Callable) -> DataFrame:
+def _checked(name: str, build: Callable) -> tuple:
+    """The check's only row, computed at once: files that cannot be read often show it only then."""
     try:
-        return _check(name, *build())
-    except AnalysisException:
-        return spark.createDataFrame([(name, None, False)], "check_name string, violations bigint, passes boolean")
+        return tuple(_check(name, *build()).first())
+    except (PySparkException, Py4JJavaError):
+        return name, None, False

@@ -403,7 +403,8 @@ def revenue_totals(revenue: DataFrame, service_indicators: DataFrame, year=2024,
     head = sel.agg(msum("amount_base").alias("revenue"), F.count_distinct("service_code").alias("services"),
                    F.count(F.lit(1)).alias("__n"))
     chosen = sel.select("service_code").distinct()
-    cost_rows = service_indicators.where(period_year("period_id") == year).join(chosen, "service_code", "left_semi")
+    costs = service_indicators if year == ALL else service_indicators.where(period_year("period_id") == year)
+    cost_rows = costs.join(chosen, "service_code", "left_semi")
     cost = cost_rows.agg(F.coalesce(msum("total_attributed_cost"), zero()).alias("cost"))
     both = head.unionByName(cost, allowMissingColumns=True).agg(
         F.max("revenue").alias("revenue"), F.max("cost").alias("cost"), F.max("services").alias("services"),

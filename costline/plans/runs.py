@@ -24,9 +24,9 @@ from costline.plans.model import LedgerModel
 from costline.plans.reviews import CLOSE_COLUMNS, changes_after_close, facts_at_close
 from costline.plans.views import AUDIT_COLUMNS, FACT_COLUMNS, ViewModel, indicators_by_entity, load_audit
 from costline.plans.views import preallocated_centre_indicators, preallocated_service_indicators
-from costline.session import cut_lineage
+from costline.session import cut_lineage, new_run_dir
 from costline.settings import DEFAULT, Settings
-from costline.sources.published import publishing, run_log
+from costline.sources.published import publishing, record_run, run_log
 from costline.sources.tables import Tables
 
 TOTALS_SCHEMA = "output_name string, rows bigint, control_total decimal(28,4)"
@@ -192,7 +192,7 @@ def ledger_ingestion_run(spark: SparkSession, tables: Tables, date_from="2018-01
         _write(facts.where(F.col("outcome") == "REVENUE"), folder, "revenue_transactions", ["period_id"])
         issues = outcome.where(F.col("outcome") == "REJECTED").select(
             F.lit(batch_id).alias("batch_id"), F.lit(settings.ledger_source_system).alias("source_system"),
-            "source_row_id", F.col("reason").alias("issue_type"), F.lit("ERROR").alias("severity"))
+            "source_row_id", F.col("reason").alias("issue_type"), F.lit("ERROR").alias("severity"), *L.INGESTION_COLUMNS[3:])
         _write(issues, folder, "data_quality_issues")
         written = spark.read.parquet(os.path.join(folder, "actual_transactions")).count() + spark.read.parquet(
             os.path.join(folder, "revenue_transactions")).count()
@@ -206,13 +206,28 @@ def ledger_ingestion_run(spark: SparkSession, tables: Tables, date_from="2018-01
     return rec, folder
 
 
+def loaded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of every line of a ledger load, read back from the tables in its ``folder``."""
+    facts = [spark.read.parquet(os.path.join(folder, name)) for name in ("actual_transactions", "revenue_transactions")]
+    issues = spark.read.parquet(os.path.join(folder, "data_quality_issues")).select(
+        "source_row_id", F.lit("REJECTED").alias("outcome"), F.col("issue_type").alias("reason"), *L.INGESTION_COLUMNS[3:])
+    return reduce(DataFrame.union, [f.select(*L.INGESTION_COLUMNS) for f in facts], issues)
+
+
 def view_ingestion_run(spark: SparkSession, tables: Tables, year_from: int = 2018, year_to: int = 2025,
                        centre_source: str = "COUT_PAR_FCC", out_root: str | None = None,
-                       settings: Settings = DEFAULT) -> tuple[DataFrame, str | None]:
-    """Extract load: check FX coverage first, then write facts, dimensions, indicators, alerts and audit."""
+                       settings: Settings = DEFAULT) -> tuple[DataFrame, str]:
+    """Extract load: check FX coverage first, then write facts, dimensions, indicators, alerts and audit.
+
+    When a year lacks a rate, only the audit is written, with status FAILED, and the earlier tables stay current.
+    Returns the audit as written and the folder of the run.
+    """
     vm = ViewModel(tables, settings, centre_source, year_from, year_to)
     if vm.has_coverage_gaps():
-        return load_audit(vm, failed=True), None
+        folder = new_run_dir(spark, out_root, "extract")
+        audit = _write(load_audit(vm, failed=True).select(*AUDIT_COLUMNS), folder, "load_audit")
+        record_run(spark, out_root, "extract", folder, "FAILED")
+        return spark.read.parquet(audit), folder
     with publishing(spark, "extract", out_root) as folder:
         _write(vm.facts.select(*FACT_COLUMNS), folder, "view_facts", ["reporting_year"])
         _write(vm.centres, folder, "cost_centres")

@@ -210,21 +210,22 @@ def fingerprint(c_amount="amount_source"):
 
 def fingerprint_facts(normalised: DataFrame) -> DataFrame:
     """Fingerprint of each normalised fact; every repeat after the first (in key order) is flagged."""
+    return _with_fingerprints(normalised).select(*NORMALISED_KEY, "fingerprint", "is_repeat")
+
+
+def _with_fingerprints(normalised: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     fp = normalised.withColumn("fingerprint", fingerprint())
     w = Window.partitionBy("measure_type", "fingerprint").orderBy(*NORMALISED_KEY)
-    return fp.withColumn("is_repeat", F.row_number().over(w) > 1).select(*NORMALISED_KEY, "fingerprint", "is_repeat")
+    return fp.withColumn("is_repeat", F.row_number().over(w) > 1)
 
 
 def stable_codes(view_rows: DataFrame) -> DataFrame:
     """Every distinct extract label with its stable code."""
-    labels = None
-    for src in ("code_cc", "categorie", "produit_fini", "famille", "sous_famille"):
-        part = view_rows.where(F.col(src).isNotNull()).select(strip(src).alias("label"))
-        labels = part if labels is None else labels.unionByName(part)
-    pair = view_rows.where(F.col("categorie").isNotNull() & F.col("produit_fini").isNotNull()).select(
-        F.concat(strip("categorie"), F.lit("-"), strip("produit_fini")).alias("label"))
-    labels = labels.unionByName(pair).distinct()
+    columns = ("code_cc", "categorie", "produit_fini", "famille", "sous_famille")
+    pair = F.concat(strip("categorie"), F.lit("-"), strip("produit_fini"))  # NULL if either is
+    labels = view_rows.select(F.explode(F.array(*[strip(c) for c in columns], pair)).alias("label")).where(
+        "label is not null").distinct()
     return labels.select("label", stable_code("label").alias("code"))
 
 
@@ -355,7 +356,8 @@ class ViewModel:
 
     @cached_property
     def normalised(self) -> DataFrame:
-        return normalise_measure(self.parsed)
+        """Rows at the grain of facts; labels, rates and facts all start here, so the extracts are read once."""
+        return cut_lineage(normalise_measure(self.parsed))
 
     @cached_property
     def fingerprinted(self) -> DataFrame:
@@ -393,8 +395,7 @@ class ViewModel:
     @cached_property
     def fact_detail(self) -> DataFrame:
         """Loaded facts with every descriptive column reports need (names, raw labels, categories)."""
-        n = self.normalised.join(self.fingerprinted.where(~F.col("is_repeat")).select(*NORMALISED_KEY, "fingerprint"),
-                                 NORMALISED_KEY)
+        n = _with_fingerprints(self.normalised).where(~F.col("is_repeat"))
         # Derived lookups go through a shuffle; adaptive execution broadcasts them after measuring their size.
         c = (self.centres.select(F.col("source_cost_centre_code").alias("__cc"),
                                            F.col("centre_code").alias("__centre"), "centre_name", "centre_name_en"))

@@ -31,12 +31,13 @@ def publishing(spark: SparkSession, name: str, root: str | None = None) -> Itera
     try:
         yield folder
     except Exception:
-        _record(spark, root, name, folder, "FAILED")
+        record_run(spark, root, name, folder, "FAILED")
         raise
-    _record(spark, root, name, folder, "SUCCESS")
+    record_run(spark, root, name, folder, "SUCCESS")
 
 
-def _record(spark: SparkSession, root: str | None, name: str, folder: str, status: str) -> None:
+def record_run(spark: SparkSession, root: str | None, name: str, folder: str, status: str) -> None:
+    """Add a run to the log.  With status SUCCESS its tables become current."""
     row = spark.createDataFrame([(name, folder, status, datetime.now())], LOG_SCHEMA)
     # A folder for each record, so that runs which end together do not disturb each other.
     row.coalesce(1).write.parquet(os.path.join(_log_folder(spark, root), f"run={os.path.basename(folder)}"))

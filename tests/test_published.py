@@ -3,6 +3,7 @@
 import pytest
 
 from costline.plans import runs
+from costline.plans.ledger import ledger_ingestion
 from costline.plans.model import LedgerModel
 from costline.plans.quality import integrity_check
 from costline.sources.published import current_table, publishing, run_log
@@ -60,3 +61,34 @@ def test_a_table_that_cannot_be_read_fails_only_its_own_checks(spark, sf_small):
     assert len(got) == 10
     assert not got["budget_missing_id"].passes and got["budget_missing_id"].violations is None
     assert got["gl_duplicate_ids"].violations > 0 and got["fx_rate_not_positive"].passes
+
+
+def test_a_broken_file_fails_only_its_own_checks(spark, sf_small, tmp_path):
+    # A file that is no Parquet file, made up for the test, beside a good one.
+    folder = tmp_path / "budget_lines.parquet"
+    Tables(spark, sf_small).budget_lines.write.parquet(str(folder))
+    (folder / "part-99999.parquet").write_bytes(b"PAR1 garbage PAR1" * 10)
+    broken = spark.read.schema(Tables(spark, sf_small).budget_lines.schema).parquet(str(folder))
+    got = {r.check_name: r for r in integrity_check(LedgerModel(Tables(spark, sf_small).replace(budget_lines=broken))).collect()}
+    assert len(got) == 10 and got["budget_missing_id"].violations is None
+    assert [name for name, r in got.items() if r.violations is None] == ["budget_missing_id"]
+
+
+def test_a_ledger_load_can_be_read_back(spark, sf_small, tmp_path):
+    tables = Tables(spark, sf_small)
+    batch, folder = runs.ledger_ingestion_run(spark, tables, out_root=str(tmp_path))
+    m = LedgerModel(tables)
+    stored, expected = runs.loaded_lines(spark, folder), ledger_ingestion(tables.gl_lines, m.rules, m.rates)
+    assert stored.count() == expected.count() == batch.first().rows_extracted
+    assert stored.exceptAll(expected).isEmpty()
+
+
+def test_an_extract_load_without_rates_leaves_a_failed_audit(spark, sf_small, tmp_path):
+    root, tables = str(tmp_path), Tables(spark, sf_small)
+    runs.view_ingestion_run(spark, tables, out_root=root)
+    facts = current_table(spark, "extract", "view_facts", root).count()
+    audit, folder = runs.view_ingestion_run(spark, tables.replace(fx_quotes=tables.fx_quotes.limit(0)), out_root=root)
+    assert {r.status for r in audit.collect()} == {"FAILED"} and audit.count() == 4
+    assert spark.read.parquet(f"{folder}/load_audit").count() == 4
+    assert current_table(spark, "extract", "view_facts", root).count() == facts > 0
+    assert sorted(r.status for r in run_log(spark, root).collect()) == ["FAILED", "SUCCESS"]

@@ -28,24 +28,27 @@ _TEXT_WEIGHT = 60
 _BORROWED = 20.0
 # The share of texts expected to be in no language of the model.
 _UNKNOWN = 0.01
-# A sequence of an unknown language is as unlikely as one so many standard deviations below a language's mean.
-_BELOW = 2.0
+# Pairs of bytes, which tell any text of a language from noise even if its words were never seen.
+_PAIRS = 1 << 16
 
-# Languages, the log likelihood of each bucket in each, and that of any sequence if the text is in none.
-Model = tuple[list[str], np.ndarray, np.ndarray]
+# Languages, the log likelihood of each bucket and of each pair in each, and a pair's mean in no language.
+Model = tuple[list[str], np.ndarray, np.ndarray, float]
 
 
-def _buckets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the byte sequence that ends at each byte, white space and A-Z levelled, and offsets.
+def _buckets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket of the byte sequence and the pair that end at each byte, white space and A-Z levelled, and offsets.
 
-    The first two bytes of a text end none and have bucket 0.
+    The first two bytes of a text end no sequence and have bucket 0; the first has pair 0.
     """
     data, offsets = text_bytes(batch.column("text"))
     data = np.where((data >= 65) & (data <= 90), data + 32, np.where(data < 65, 32, data)).astype(np.uint32)
     codes = np.zeros(len(data) + 1, np.uint32)
     codes[2:-1] = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(2654435761) >> np.uint32(17)
     codes[offsets[:-1]] = codes[np.minimum(offsets[:-1] + 1, len(data))] = 0
-    return codes, offsets
+    pairs = np.zeros(len(data) + 1, np.uint32)
+    pairs[1:-1] = data[:-1] << 8 | data[1:]
+    pairs[offsets[:-1]] = 0
+    return codes, pairs, offsets
 
 
 def train(labelled: DataFrame, max_rows: int = 20_000) -> Model:
@@ -60,9 +63,12 @@ def train(labelled: DataFrame, max_rows: int = 20_000) -> Model:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in slices(batches, "text"):
-            codes, offsets = _buckets(batch)
+            codes, pairs, offsets = _buckets(batch)
             for i, language in enumerate(batch.column("language").to_pylist()):
-                totals[language] = totals.get(language, 0) + np.bincount(codes[offsets[i]:offsets[i + 1]], minlength=_BUCKETS)
+                own = slice(offsets[i], offsets[i + 1])
+                seen = totals.setdefault(language, np.zeros(_BUCKETS + _PAIRS, np.int64))
+                seen[:_BUCKETS] += np.bincount(codes[own], minlength=_BUCKETS)
+                seen[_BUCKETS:] += np.bincount(pairs[own], minlength=_PAIRS)
         for language, seen in totals.items():
             used = np.flatnonzero(seen)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(used), pa.string()), pa.array(used), pa.array(seen[used])],
@@ -71,14 +77,21 @@ def train(labelled: DataFrame, max_rows: int = 20_000) -> Model:
     counts = sample.mapInArrow(count, "language string, bucket long, n long").groupBy("language", "bucket").agg(
         F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["language"].unique())
-    model = np.full((_BUCKETS, len(languages)), 0.5)
-    model[counts["bucket"], counts["language"].map({x: i for i, x in enumerate(languages)})] += counts["n"]
-    total, seen = model.sum(axis=0), model - 0.5
-    # How likely the sequences of a text are that was not counted itself.
-    held_out = np.log(np.maximum(seen - 0.5, 0.5) / total)
-    mean = (seen * held_out).sum(axis=0) / seen.sum(axis=0)
-    spread = np.sqrt((seen * (held_out - mean) ** 2).sum(axis=0) / seen.sum(axis=0))
-    return languages, np.log(model / total).astype(np.float32), mean - _BELOW * spread
+    seen = np.zeros((_BUCKETS + _PAIRS, len(languages)))
+    seen[counts["bucket"], counts["language"].map({x: i for i, x in enumerate(languages)})] = counts["n"]
+    model = seen[:_BUCKETS] + 0.5
+    pairs, shuffled = np.zeros((_PAIRS, len(languages)), np.float32), []
+    for k in range(len(languages)):
+        found = seen[_BUCKETS:, k].reshape(256, 256).copy()
+        found[0, 0] = 0
+        # A byte after another is as likely as it was there, or else as it is anywhere in the language.
+        alone, kinds = (found.sum(axis=0) + 0.5) / (found.sum() + 128), (found > 0).sum(axis=1, keepdims=True) + 1
+        after = np.log((found + kinds * alone) / (found.sum(axis=1, keepdims=True) + kinds))
+        shuffled.append(alone @ after @ alone / alone.sum() ** 2)
+        after[0, 0] = 0
+        pairs[:, k] = after.ravel()
+    # In no language, pairs are as unlikely as in a text of the most regular language with its letters shuffled.
+    return languages, np.log(model / model.sum(axis=0)).astype(np.float32), pairs, min(shuffled, default=0.0)
 
 
 def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id",
@@ -87,11 +100,11 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id",
     """The id column, ``language``, ``confidence`` (its posterior probability) and ``accepted``.
 
     Evidence that is null or not given counts for nothing.  A row is accepted if its text has letters and
-    ``confidence`` is at least ``min_confidence``; a text that fits no language of the model has little.  Null and empty texts are judged by the other evidence
-    and never accepted.  Without any language in the model, nothing is known and nothing accepted.
+    ``confidence`` is at least ``min_confidence``.  A text whose letters follow each other as in no language of the
+    model has little; unseen words cost it nothing.  Null and empty texts are judged by the other evidence and never accepted.  Without any language in the model, nothing is known and nothing accepted.
     Repeated rows are judged each; other columns are not read.
     """
-    languages, weights, background = model
+    languages, weights, pair_weights, background = model
     given = lambda column: F.lit(None).cast("string") if column is None else column.cast("string")
     text = F.col(text) if isinstance(text, str) else text
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), given(declared).alias("declared"),
@@ -106,18 +119,20 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            codes, offsets = _buckets(batch)
+            codes, pairs, offsets = _buckets(batch)
             sums = np.zeros((batch.num_rows, len(languages)))
             for k in range(len(languages)):
                 sums[:, k] = np.add.reduceat(np.append(weights[codes[:-1], k], 0), offsets[:-1], dtype=np.float64)
             sizes = np.diff(offsets)
             sums /= np.maximum(sizes, 1)[:, None]
-            closest, means = sums.argmax(axis=1), sums.max(axis=1)
+            closest = sums.argmax(axis=1)
             sums *= np.minimum(sizes, _TEXT_WEIGHT)[:, None]
-            unknown = sums.max(axis=1) + (background[closest] - means) * np.clip(sizes - 2, 0, _TEXT_WEIGHT)
+            fits = np.add.reduceat(np.append(pair_weights[pairs[:-1], np.repeat(closest, sizes)], 0), offsets[:-1], dtype=np.float64)
+            fits /= np.maximum(sizes - 1, 1)
+            unknown = sums.max(axis=1) + (background - fits) * np.clip(sizes - 2, 0, _TEXT_WEIGHT)
             letters = np.add.reduceat(np.append(text_bytes(batch.column("text"))[0] >= 65, False), offsets[:-1], dtype=np.int64)
             letters = (letters > 0) & (sizes > 0)
-            best = np.where(letters & (means >= background[closest]), closest, -1).astype(np.int32)
+            best = np.where(letters & (fits >= background), closest, -1).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * sums.shape[1]),
                                              pa.array(sums.ravel()))
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(letters), lists, pa.array(unknown),

@@ -47,6 +47,26 @@ def test_rejects_noise_and_languages_without_labels(spark, sf_mid):
         assert identify_languages(docs, train(labelled), declared=declared).where("accepted").count() == 0
 
 
+def test_accepts_ordinary_text_with_unseen_words(spark, sf_mid):
+    labelled = spark.read.parquet(f"{sf_mid}/documents.parquet").select("text", F.col("lang").alias("language"))
+    # Written for the test; the labelled texts consist of other, invented words.
+    texts = {
+        "en": ["The weather was fine this morning, so we walked to the market and bought fresh bread.",
+               "She has been working as a nurse at the hospital for twelve years.",
+               "Every lookup side is measured before it is sent to all machines; larger ones are joined by key instead.",
+               "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
+        "fr": ["Le temps était beau ce matin, alors nous sommes allés au marché acheter du pain frais.",
+               "Elle travaille comme infirmière à l'hôpital depuis douze ans et connaît tout le monde."],
+        "de": ["Heute Morgen war das Wetter schön, deshalb gingen wir zum Markt und kauften frisches Brot.",
+               "Sie arbeitet seit zwölf Jahren als Krankenschwester und kennt in der Stadt fast jeden."],
+        "es": ["Esta mañana hacía buen tiempo, así que fuimos al mercado y compramos pan fresco.",
+               "Trabaja como enfermera en el hospital desde hace doce años y conoce a todo el mundo."]}
+    rows = [(f"{language}{i}", t) for language, some in texts.items() for i, t in enumerate(some)]
+    got = {r.id: r for r in identify_languages(spark.createDataFrame(rows, "id string, text string"), train(labelled), "id").collect()}
+    assert all(r.accepted for r in got.values()), {i: r for i, r in got.items() if not r.accepted}
+    assert sum(i.startswith(r.language) for i, r in got.items()) >= 0.8 * len(rows)
+
+
 def test_tables(spark, sf_small):
     pages = page_languages(spark, sf_small).join(spark.read.parquet(f"{sf_small}/pages.parquet"), "page_id")
     declared = F.regexp_extract("html", 'lang="(..)"', 1)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costline.llm.frames import WHITE_SPACE, sha256_hex, stored, table
+from costline.operators.lookup import small_side
 
 
 def line_key(line: Column) -> Column:
@@ -49,6 +50,8 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .where(F.col("count") >= min_documents)
         .select("hash", "check", F.lit(True).alias("counted"), F.lit(True).alias("drop"))
     )
+    # If the list of common lines is small, each task gets all of it, and no task all copies of one line.
+    common = small_side(stored(common, "common"))
     flags = (
         lines.join(common, ["hash", "check", "counted"], "left")
         .groupBy("id", "version")

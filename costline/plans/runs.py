@@ -34,10 +34,11 @@ TOTALS_SCHEMA = "output_name string, rows bigint, control_total decimal(28,4)"
 
 def _write(df: DataFrame, folder: str, name: str, partition_by: list | None = None) -> str:
     path = os.path.join(folder, name)
-    w = df.write.mode("errorifexists")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        # The rows of a partition come together first, or every task would write a small file to each.
+        df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
     return path
 
 

@@ -1,5 +1,6 @@
 """Report laws: remainders keep totals, parents equal children, ties and ordering."""
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -80,3 +81,24 @@ def test_trend_pivot_fills_grid(spark):
     assert got[(2020, "b")] == (Decimal("0"), Decimal("0"), Decimal("-1"))
     assert got[(2020, "a")] == (Decimal("-1"), Decimal("0"), Decimal("-1"))
     assert len(got) == 4
+
+
+def test_revenue_totals_of_all_years(spark):
+    revenue = spark.createDataFrame([(2023, "S1", "C", "P1", "a", Decimal(5)), (2024, "S1", "C", "P1", "a", Decimal(7)),
+                                     (2024, "S2", "C", "P2", "a", Decimal(1))], REV)
+    costs = spark.createDataFrame([("S1", "2023-ANNUAL", Decimal(2)), ("S2", "2023-ANNUAL", Decimal(4)), ("S3", "2024-ANNUAL", Decimal(9))],
+                                  "service_code string, period_id string, total_attributed_cost decimal(28,4)")
+    assert tuple(R.revenue_totals(revenue, costs, R.ALL).first()) == (13, 6, 7, 2)
+    assert tuple(R.revenue_totals(revenue, costs, 2023).first()) == (5, 2, 3, 1)
+
+
+def test_recent_activity_lists_the_newest_first(spark):
+    at = lambda day: dt.datetime(2024, 1, day)
+    batches = spark.createDataFrame([("ledger", "A", at(1), "SUCCESS", 5, 0), ("budget", "B", at(3), "PARTIAL_SUCCESS", 4, 1),
+                                     ("extract", "C", None, "FAILED", 0, 9)],
+                                    "source string, reference string, at timestamp, status string, rows_loaded long, rows_rejected long")
+    issues = spark.createDataFrame([("ledger", str(i), at(i), "UNMAPPED_ACCOUNT", "ERROR") for i in (2, 9, 4)],
+                                   "source string, reference string, at timestamp, issue_type string, severity string")
+    got = {tuple(r)[:3] + (r.detail, r.rows_loaded, r.rows_rejected) for r in R.recent_activity(batches, issues, 2, 2).collect()}
+    assert got == {("BATCH", "ledger", "A", "SUCCESS", 5, 0), ("BATCH", "budget", "B", "PARTIAL_SUCCESS", 4, 1),
+                   ("ISSUE", "ledger", "9", "ERROR:UNMAPPED_ACCOUNT", None, None), ("ISSUE", "ledger", "4", "ERROR:UNMAPPED_ACCOUNT", None, None)}
